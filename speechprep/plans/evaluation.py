@@ -218,7 +218,7 @@ def keyword_hit_list(spark: SparkSession, tables_dir: str, out_path: str | None
     ranked = kws.rank(_decided(spark, tables_dir, normalize=False))
     if out_path:
         keywords = tokens_of(Tables(spark, tables_dir).resource_lines, KEYWORDS).select(
-            F.col("tokens")[0].alias("kw_id")).filter(F.col("kw_id").isNotNull())
+            F.get(F.col("tokens"), 0).alias("kw_id")).filter(F.col("kw_id").isNotNull())
         kws.write_hit_list(ranked, keywords, out_path)
     return ranked.select("kw_id", "file", "channel", "tbeg", "dur", "score", "decision")
 

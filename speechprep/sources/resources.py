@@ -44,8 +44,8 @@ def transition_map(resource_lines: DataFrame) -> DataFrame:
     """(transition_id, class_id) from 'transition class' lines."""
     t = tokens_of(resource_lines, ALI_TO_PDF)
     return (t.filter(F.size("tokens") == 2)
-            .select(F.col("tokens")[0].try_cast("int").alias("transition_id"),
-                    F.col("tokens")[1].try_cast("int").alias("class_id"))
+            .select(F.get(F.col("tokens"), 0).try_cast("int").alias("transition_id"),
+                    F.get(F.col("tokens"), 1).try_cast("int").alias("class_id"))
             .filter(F.col("transition_id").isNotNull() & F.col("class_id").isNotNull()))
 
 
@@ -58,7 +58,7 @@ def lexiconp(resource_lines: DataFrame) -> DataFrame:
     t = tokens_of(resource_lines, LEXICONP)
     return t.filter(F.size("tokens") >= 1).select(
         "line_no",
-        F.col("tokens")[0].alias("word"),
+        F.get(F.col("tokens"), 0).alias("word"),
         F.try_element_at("tokens", F.lit(2)).alias("prob_text"),
         F.coalesce(F.try_element_at("tokens", F.lit(2)).try_cast("double"),
                    F.when(F.size("tokens") < 2, F.lit(1.0))).alias("prob"),
@@ -69,7 +69,7 @@ def lexicon(resource_lines: DataFrame) -> DataFrame:
     """(line_no, word, phones) of the plain lexicon."""
     t = tokens_of(resource_lines, LEXICON)
     return t.filter(F.size("tokens") >= 1).select(
-        "line_no", F.col("tokens")[0].alias("word"),
+        "line_no", F.get(F.col("tokens"), 0).alias("word"),
         F.slice("tokens", 2, 1_000_000).alias("phones"))
 
 
