@@ -16,7 +16,7 @@ from speechprep.functions.rank import checkpoint_dir, scratch_path
 from speechprep.operators import features as feat_ops
 from speechprep.operators import labels as lab
 from speechprep.operators import ordering
-from speechprep.sources import records
+from speechprep.sources import records, storage
 from speechprep.sources.resources import transition_map
 from speechprep.sources.tables import Tables
 
@@ -280,7 +280,7 @@ def fetch_records_by_index(spark: SparkSession, tables_dir: str, ids: list[int]
         if ids is not None:
             packed = packed.filter(F.col("example_id").isin(ids))
         return records.unpack_records(packed)
-    if not os.path.exists(os.path.join(base, "_SUCCESS")):
+    if not storage.committed(spark, base):
         records.write_records(packed, base, mode="overwrite")
     return records.read_records(spark, base, ids)
 
@@ -335,8 +335,8 @@ def training_examples(spark: SparkSession, tables_dir: str, seed=EXPORT_SEED,
                           F.col("classes").alias("labels"), "feats")
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _done(spark: SparkSession, path: str) -> bool:
+    return storage.committed(spark, path)
 
 
 def run_training_export(spark: SparkSession, tables_dir: str, out_dir: str, seed=EXPORT_SEED,
@@ -348,21 +348,21 @@ def run_training_export(spark: SparkSession, tables_dir: str, out_dir: str, seed
     paths = {k: os.path.join(out_dir, k) for k in
              ["quarantine", "examples", "records", "priors", "normalizer", "funnel"]}
     f, a, r = _inputs(spark, tables_dir)
-    if not _done(paths["quarantine"]):
+    if not _done(spark, paths["quarantine"]):
         q = check_bad_fraction(feat_ops.quarantine(f), 1.0)
         q.filter("bad").write.mode("overwrite").parquet(paths["quarantine"])
-    if not _done(paths["examples"]):
+    if not _done(spark, paths["examples"]):
         (training_examples(spark, tables_dir, seed).drop("feats")
          .write.mode("overwrite").parquet(paths["examples"]))
-    if not _done(paths["records"]):
+    if not _done(spark, paths["records"]):
         records.write_records(records.pack_records(training_examples(spark, tables_dir, seed)),
                               paths["records"], mode="overwrite")
-    if not _done(paths["priors"]):
+    if not _done(spark, paths["priors"]):
         priors = label_priors(spark, tables_dir, n_classes)
         (priors.agg(F.transform(F.array_sort(F.collect_list(F.struct("class_id", "prior"))),
                                 lambda s: s["prior"]).alias("priors"))
          .coalesce(1).write.mode("overwrite").json(paths["priors"]))
-    if not _done(paths["normalizer"]):
+    if not _done(spark, paths["normalizer"]):
         norm = feature_normalizer(spark, tables_dir)
         ordered = F.array_sort(F.collect_list(F.struct("channel", "bin", "mean", "var")))
         dim = lab.FEATURE_DIM
@@ -373,7 +373,7 @@ def run_training_export(spark: SparkSession, tables_dir: str, out_dir: str, seed
                                lambda c: F.slice(flat, c * dim + 1, dim)).alias(name)
         (norm.agg(ordered.alias("_o")).select(as_matrix("mean"), as_matrix("var"))
          .coalesce(1).write.mode("overwrite").json(paths["normalizer"]))
-    if not _done(paths["funnel"]):
+    if not _done(spark, paths["funnel"]):
         export_funnel(spark, tables_dir).coalesce(1).write.mode("overwrite").parquet(paths["funnel"])
     return paths
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from speechprep.functions.rank import scratch_path
 from speechprep.operators import logs
 from speechprep.operators.corpus import end_as_null
+from speechprep.sources import storage
 from speechprep.sources.tables import SCHEMAS
 
 UTT_COLUMNS = ["utt_id", "spk_id", "reco_id", "start", "end", "text", "lang", "duration"]
@@ -26,11 +27,10 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
             .option("maxFilesPerTrigger", 1).parquet(tables_dir))
 
 
-def _latest(path: str) -> str | None:
-    if not os.path.isdir(path):
-        return None
-    done = sorted((int(d[1:]) for d in os.listdir(path)
-                   if d.startswith("v") and os.path.exists(os.path.join(path, d, "_SUCCESS"))))
+def _latest(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version folder under ``path``."""
+    done = sorted(int(d[1:]) for d in storage.list_dirs(spark, path)
+                  if d.startswith("v") and d[1:].isdigit() and storage.committed(spark, os.path.join(path, d)))
     return os.path.join(path, f"v{done[-1]}") if done else None
 
 
@@ -50,7 +50,7 @@ def run_corpus_ingest(spark: SparkSession, tables_dir: str, state_dir: str) -> s
                 .agg(F.min(packed).alias("_row")).select(*[F.col("_row")[c].alias(c) for c in UTT_COLUMNS]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest(store)
+        prev = _latest(spark, store)
         current = batch
         if prev is not None:
             stored = spark.read.parquet(prev)
@@ -70,7 +70,7 @@ def corpus_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str |
     """The stored corpus after the whole utterance table has streamed: kept
     utterances (text present, recording known), end -1 as null."""
     state = state_dir or scratch_path(spark, "corpus-stream")
-    latest = _latest(run_corpus_ingest(spark, tables_dir, state))
+    latest = _latest(spark, run_corpus_ingest(spark, tables_dir, state))
     if latest is None:
         raise RuntimeError("no utterance rows were streamed")
     reco_keys = spark.read.schema(SCHEMAS["recordings"]).parquet(
@@ -109,7 +109,7 @@ def run_log_issues(spark: SparkSession, tables_dir: str, state_dir: str) -> str:
 def log_issues_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Warning and error counts per log family and hour after the whole log has streamed."""
     state = state_dir or scratch_path(spark, "log-stream")
-    latest = _latest(run_log_issues(spark, tables_dir, state))
+    latest = _latest(spark, run_log_issues(spark, tables_dir, state))
     if latest is None:
         schema = "family string, hour timestamp, warnings long, errors long"
         return spark.createDataFrame([], schema)
