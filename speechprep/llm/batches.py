@@ -17,10 +17,10 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(folds))
 
 
-def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows at most, chosen by a hash of ``key``, whatever the table's size."""
+def bounded_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """About ``rows`` rows at most, chosen by a hash of ``keys``, which tell rows apart."""
     share = min(1.0, rows / max(1, df.count()))
-    return df.filter(F.pmod(F.xxhash64(key), F.lit(SAMPLE_SCALE)) < int(share * SAMPLE_SCALE))
+    return df.filter(F.pmod(F.xxhash64(*keys), F.lit(SAMPLE_SCALE)) < int(share * SAMPLE_SCALE))
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

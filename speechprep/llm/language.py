@@ -83,7 +83,7 @@ def learn_languages(docs: DataFrame) -> LanguageFilters:
     language that uses it at least half as often as the language that uses it most.
     """
     known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sample = bounded_sample(known, "doc_id", SAMPLE_DOCS).select("lang", F.lower("text").alias("text"))
+    sample = bounded_sample(known, SAMPLE_DOCS, "doc_id").select("lang", F.lower("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

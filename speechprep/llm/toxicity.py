@@ -121,7 +121,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Iterable[str]
     Without both kinds of documents the lexicon is empty and every score is low.
     """
     chosen = bounded_sample(labels.filter("toxic in (0, 1) and doc_id is not null")
-                            .select("doc_id", "toxic").dropDuplicates(["doc_id"]), "doc_id", SAMPLE_DOCS)
+                            .select("doc_id", "toxic").dropDuplicates(["doc_id"]), SAMPLE_DOCS, "doc_id")
     rows = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                        .select("text", F.col("toxic").cast("int").alias("toxic")))
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
