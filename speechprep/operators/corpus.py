@@ -279,7 +279,7 @@ def rebase(df: DataFrame, column: str, old: str, new: str) -> DataFrame:
     """Replace a leading storage prefix (bytes, case-sensitive); other values unchanged."""
     c = F.col(column)
     return df.withColumn(column, F.when(c.startswith(old),
-                                        F.concat(F.lit(new), F.substring(c, len(old) + 1, 1 << 30)))
+                                        F.concat(F.lit(new), F.substring(c, F.lit(len(old) + 1), F.length(c))))
                          .otherwise(c))
 
 

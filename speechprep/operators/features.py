@@ -192,3 +192,11 @@ def quarantine(features: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
               .when(F.col("n_width") > 0, "width").when(F.col("n_nan") > 0, "nan")
               .when(conflict, "conflict"))
     return per_key.select("utt_id", reason.alias("reason"), reason.isNotNull().alias("bad"))
+
+
+def append_vectors(df: DataFrame, length: int) -> DataFrame:
+    """``feats`` with ``vector`` appended to every frame; fails unless it has ``length`` values."""
+    checked = F.when(F.size("vector") == length, F.col("vector")).otherwise(F.raise_error(F.concat(
+        F.lit(f"expected {length} values to append, found "), F.size("vector").cast("string"))))
+    return df.withColumn("vector", checked).withColumn(
+        "feats", F.transform("feats", lambda frame: F.concat(frame, F.col("vector")))).drop("vector")

@@ -14,10 +14,6 @@ from speechprep.functions.keys import label_key, shard_fields
 
 FEATURE_DIM = 40
 
-# Arrays up to this many entries are shipped to tasks as a literal lookup;
-# larger class maps go through a join.
-MAX_LOOKUP = 4_000_000
-
 
 def _has_nan(feats: Column) -> Column:
     return F.exists(feats, lambda r: F.exists(r, lambda x: F.isnan(x)))
@@ -109,6 +105,16 @@ def usable_condition() -> Column:
             & (F.size("labels") == n))
 
 
+def rejected_examples(features: DataFrame, alignments: DataFrame) -> DataFrame:
+    """Feature keys that cannot be used, with the first reason that applies."""
+    n = F.col("n_frames")
+    reason = (F.when(F.col("all_null") | n.isNull(), "no matrix").when(n < 1, "no frames")
+              .when(F.col("has_nan"), "nan").when(F.col("labels").isNull(), "no labels")
+              .when(F.size("labels") == 0, "empty labels").when(F.size("labels") != n, "label count"))
+    return (labelled_summary(features, alignments).select("utt_id", reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
+
+
 def usable_examples(features: DataFrame, alignments: DataFrame) -> DataFrame:
     """(utt_id, label_key, n_frames, fp, labels) of every usable example.
 
@@ -172,42 +178,33 @@ def export_funnel(features: DataFrame, alignments: DataFrame) -> DataFrame:
         F.raise_error(F.lit("no feature rows were read"))).otherwise(F.col("utterances")))
 
 
-def _collect_lookup(class_map: DataFrame, key: str, value: str, max_entries: int):
-    """Dense python list value-by-key, or None when the map is too large to ship."""
-    stats = class_map.agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("hi"),
-                          F.min(key).alias("lo")).first()
-    if stats["n"] == 0:
-        return []
-    if stats["n"] > max_entries or stats["hi"] >= max_entries or stats["lo"] < 0:
-        return None
-    table: list = [None] * (stats["hi"] + 1)
-    for r in class_map.select(key, value).toLocalIterator():
-        if table[r[0]] is None or r[1] < table[r[0]]:
-            table[r[0]] = r[1]
-    return table
+def _lookup_table(class_map: DataFrame, n_slots: int) -> DataFrame:
+    """One row with the map as an array of slots, each a list of (id, class) entries."""
+    slot = F.pmod(F.col("transition_id"), F.lit(n_slots)).cast("int")
+    one_each = (class_map.filter(F.col("transition_id").isNotNull() & F.col("class_id").isNotNull())
+                .groupBy("transition_id").agg(F.min("class_id").cast("int").alias("class_id")))
+    filled = one_each.groupBy(slot.alias("slot")).agg(
+        F.collect_list(F.struct("transition_id", "class_id")).alias("entries"))
+    every = class_map.sparkSession.range(n_slots).select(F.col("id").cast("int").alias("slot"))
+    return (every.join(filled, "slot", "left")
+            .agg(F.sort_array(F.collect_list(F.struct("slot", "entries"))).alias("slots"))
+            .select(F.col("slots.entries").alias("entries")))
 
 
 def map_labels(df: DataFrame, class_map: DataFrame, src: str = "labels",
-               dst: str = "classes", max_lookup: int = MAX_LOOKUP) -> DataFrame:
+               dst: str = "classes") -> DataFrame:
     """Replace each transition id in ``src`` by its class (null when unmapped).
 
-    A bounded map (checked against ``max_lookup``) becomes an array literal
-    indexed in the task; a larger one is applied by exploding frames and
-    joining, which stays correct at any size.
+    The map, one entry per transition id of the model, is shipped as a single
+    value and looked up in the task; of repeated ids the smallest class counts.
     """
-    table = _collect_lookup(class_map, "transition_id", "class_id", max_lookup)
-    if table is not None:
-        lookup = F.lit(table).cast("array<int>") if table else F.array().cast("array<int>")
-        mapped = F.transform(F.col(src), lambda t: F.when(
-            (t >= 0) & (t < F.lit(len(table))), F.try_element_at(lookup, t + 1)))
-        return df.withColumn(dst, mapped)
-    frames = (df.select("utt_id", F.posexplode(src).alias("_pos", "transition_id"))
-              .join(class_map, "transition_id", "left"))
-    regrouped = frames.groupBy("utt_id").agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("_pos", "class_id"))),
-        lambda s: s["class_id"]).alias(dst))
-    return df.join(regrouped, "utt_id", "left").withColumn(
-        dst, F.when(F.col(src).isNotNull(), F.coalesce(F.col(dst), F.array().cast("array<int>"))))
+    n_slots = max(1, class_map.count())
+
+    def class_of(t: Column) -> Column:
+        same = F.filter(F.get("_table", F.pmod(t, F.lit(n_slots)).cast("int")), lambda e: e["transition_id"] == t)
+        return F.get(same, F.lit(0))["class_id"]
+    return (df.withColumn("_table", _lookup_table(class_map, n_slots).scalar())
+            .withColumn(dst, F.transform(F.col(src), class_of)).drop("_table"))
 
 
 def map_transition_labels(alignments: DataFrame, class_map: DataFrame) -> DataFrame:
@@ -229,8 +226,11 @@ def usable_with_classes(features: DataFrame, alignments: DataFrame,
 
 
 def label_class_counts(examples: DataFrame, col_name: str = "classes") -> DataFrame:
-    """Frames per class over the given examples; additive across any split."""
-    return (examples.select(F.explode(col_name).alias("class_id"))
+    """Frames per class over the given examples; additive across any split.
+
+    Frames without a class are not counted.
+    """
+    return (examples.select(F.explode(col_name).alias("class_id")).filter(F.col("class_id").isNotNull())
             .groupBy("class_id").agg(F.count(F.lit(1)).alias("frames"))
             .select(F.col("class_id").cast("int"), F.col("frames").cast("long")))
 

@@ -138,7 +138,7 @@ def syllables_to_phones(lexicon: DataFrame, units: DataFrame) -> tuple[DataFrame
     pattern = "^(" + "|".join(INITIALS) + ")(?=.)"
     syl = lexicon.select("line_no", "word", F.posexplode("syllables").alias("pos", "syl"))
     ini = F.regexp_extract("syl", pattern, 1)
-    rest = F.substring(F.col("syl"), F.length(ini) + 1, 1 << 20)
+    rest = F.substring(F.col("syl"), F.length(ini) + 1, F.length("syl"))
     syl = syl.select("line_no", "word", "pos", ini.alias("ini"),
                      F.regexp_extract(rest, r"^([^0-9]*)", 1).alias("fin"),
                      F.regexp_extract(rest, r"^[^0-9]*([0-9]?)", 1).alias("tone"))

@@ -10,9 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechprep.functions.keys import shard_fields, whitespace_tokens
+from speechprep.functions.keys import base_utterance, shard_fields, variant_prefix, whitespace_tokens
 from speechprep.functions.rank import global_rank
 from speechprep.operators import corpus as C
+from speechprep.operators import features as feat_ops
+from speechprep.operators import labels as lab
 from speechprep.operators import ordering
 from speechprep.operators import splits
 from speechprep.sources.tables import Tables
@@ -459,20 +461,30 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
         overall.select(F.lit("all").alias("grp"), F.col("distinct_tokens").cast("long")))
 
 
-def speaker_cmvn_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per speaker-variant frame counts and per-bin sums and squares of static features."""
-    from speechprep.operators import features as feat_ops
-    from speechprep.operators import labels as lab
-    from speechprep.functions.keys import base_utterance, variant_prefix
-    t = Tables(spark, tables_dir)
+def _matrices_by_speaker(t: Tables) -> DataFrame:
+    """Key, fingerprint and speaker of every usable matrix whose speaker is known."""
     summary = lab.feature_summary(t.features).filter(
         (~F.col("all_null")) & (~F.col("has_nan")) & F.col("n_frames").isNotNull())
     spk = t.utterances.groupBy("utt_id").agg(F.min("spk_id").alias("spk_id")).withColumnRenamed(
         "utt_id", "_base")
-    keyed = (summary.withColumn("_base", base_utterance("utt_id"))
-             .join(spk, "_base")
-             .withColumn("spk_key", F.concat(variant_prefix("utt_id"), F.col("spk_id")))
-             .select("utt_id", "fp", "copies", "spk_key"))
-    mats = lab.chosen_matrices(t.features, keyed, dedup=False)
+    return (summary.withColumn("_base", base_utterance("utt_id")).join(spk, "_base")
+            .withColumn("spk_key", F.concat(variant_prefix("utt_id"), F.col("spk_id")))
+            .select("utt_id", "fp", "copies", "spk_key"))
+
+
+def speaker_cmvn_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per speaker-variant frame counts and per-bin sums and squares of static features."""
+    t = Tables(spark, tables_dir)
+    mats = lab.chosen_matrices(t.features, _matrices_by_speaker(t), dedup=False)
     m = feat_ops.moments(mats, weight="_weight", with_deltas=False, by="spk_key")
     return m.select("spk_key", "bin", "n", "sum", "sumsq")
+
+
+def append_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable matrix with its speaker's mean frame appended to each frame."""
+    t = Tables(spark, tables_dir)
+    means = speaker_cmvn_stats(spark, tables_dir).groupBy("spk_key").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("bin", (F.col("sum") / F.col("n")).cast("float").alias("mean")))),
+        lambda b: b["mean"]).alias("vector"))
+    mats = lab.chosen_matrices(t.features, _matrices_by_speaker(t)).select("utt_id", "feats", "spk_key")
+    return feat_ops.append_vectors(mats.join(means, "spk_key"), lab.FEATURE_DIM).select("utt_id", "feats")

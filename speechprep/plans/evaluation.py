@@ -201,8 +201,8 @@ def decide_keyword_hits(spark: SparkSession, tables_dir: str, normalize: bool =
 
 
 def rank_keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decided hits ranked within keyword by normalised score."""
-    r = kws.rank(_decided(spark, tables_dir))
+    """Decided hits in keyword order, ranked within keyword by normalised score."""
+    r = kws.rank(_decided(spark, tables_dir)).orderBy(*kws.keyword_order(), "rank")
     return r.select("kw_id", "rank", "file", "tbeg", F.col("norm_score").alias("score"), "decision")
 
 

@@ -343,14 +343,15 @@ def run_training_export(spark: SparkSession, tables_dir: str, out_dir: str, seed
                         n_classes: int = N_CLASSES, max_bad: float = 0.05) -> dict[str, str]:
     """The whole export job. Each stage writes one folder; a stage whose folder
     was committed is skipped on a rerun, and ids are fixed by the seed, so a
-    restarted job neither repeats nor loses examples.
+    restarted job neither repeats nor loses examples. Rejected keys go to
+    ``quarantine`` with a reason; more than ``max_bad`` unusable matrices stop the job.
     """
     paths = {k: os.path.join(out_dir, k) for k in
              ["quarantine", "examples", "records", "priors", "normalizer", "funnel"]}
     f, a, r = _inputs(spark, tables_dir)
     if not _done(spark, paths["quarantine"]):
-        q = check_bad_fraction(feat_ops.quarantine(f), 1.0)
-        q.filter("bad").write.mode("overwrite").parquet(paths["quarantine"])
+        check_bad_fraction(feat_ops.quarantine(f), max_bad)
+        lab.rejected_examples(f, a).write.mode("overwrite").parquet(paths["quarantine"])
     if not _done(spark, paths["examples"]):
         (training_examples(spark, tables_dir, seed).drop("feats")
          .write.mode("overwrite").parquet(paths["examples"]))

@@ -92,9 +92,9 @@ def pinyin_to_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mandarin syllable lexicon expanded to initial and tone-marked final phones."""
     r = _resources(spark, tables_dir)
     lex = rs.tokens_of(r, rs.PINYIN_LEXICON).filter(F.size("tokens") >= 1).select(
-        "line_no", F.get(F.col("tokens"), 0).alias("word"), F.slice("tokens", 2, 1 << 20).alias("syllables"))
+        "line_no", F.get(F.col("tokens"), 0).alias("word"), F.slice("tokens", F.lit(2), F.size("tokens")).alias("syllables"))
     units = rs.tokens_of(r, rs.PINYIN_MAP).filter(F.size("tokens") >= 1).select(
-        F.get(F.col("tokens"), 0).alias("unit"), F.slice("tokens", 2, 1 << 20).alias("phones"))
+        F.get(F.col("tokens"), 0).alias("unit"), F.slice("tokens", F.lit(2), F.size("tokens")).alias("phones"))
     units = units.groupBy("unit").agg(F.min("phones").alias("phones"))
     rows, _ = tx.syllables_to_phones(lex, units)
     return rows
@@ -195,7 +195,7 @@ def pronunciation_probs(spark: SparkSession, tables_dir: str, max_normalize: boo
     r = _resources(spark, tables_dir)
     counts = rs.tokens_of(r, rs.PRON_COUNTS).filter(F.size("tokens") >= 2).select(
         F.get(F.col("tokens"), 0).try_cast("long").alias("count"), F.get(F.col("tokens"), 1).alias("word"),
-        F.slice("tokens", 3, 1 << 20).alias("phones"))
+        F.slice("tokens", F.lit(3), F.size("tokens")).alias("phones"))
     probs, _ = lx.pronunciation_probs(rs.lexicon(r), counts, max_normalize)
     return probs
 

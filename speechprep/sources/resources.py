@@ -62,7 +62,7 @@ def lexiconp(resource_lines: DataFrame) -> DataFrame:
         F.try_element_at("tokens", F.lit(2)).alias("prob_text"),
         F.coalesce(F.try_element_at("tokens", F.lit(2)).try_cast("double"),
                    F.when(F.size("tokens") < 2, F.lit(1.0))).alias("prob"),
-        F.slice("tokens", 3, 1_000_000).alias("phones"))
+        F.slice("tokens", F.lit(3), F.size("tokens")).alias("phones"))
 
 
 def lexicon(resource_lines: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def lexicon(resource_lines: DataFrame) -> DataFrame:
     t = tokens_of(resource_lines, LEXICON)
     return t.filter(F.size("tokens") >= 1).select(
         "line_no", F.get(F.col("tokens"), 0).alias("word"),
-        F.slice("tokens", 2, 1_000_000).alias("phones"))
+        F.slice("tokens", F.lit(2), F.size("tokens")).alias("phones"))
 
 
 def phone_list(resource_lines: DataFrame, name: str) -> DataFrame:

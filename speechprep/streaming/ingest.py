@@ -27,10 +27,11 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
             .option("maxFilesPerTrigger", 1).parquet(tables_dir))
 
 
-def _latest(spark: SparkSession, path: str) -> str | None:
-    """The newest committed version folder under ``path``."""
+def _latest(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """The newest committed version folder under ``path``, of those older than ``before``."""
     done = sorted(int(d[1:]) for d in storage.list_dirs(spark, path)
                   if d.startswith("v") and d[1:].isdigit() and storage.committed(spark, os.path.join(path, d)))
+    done = [v for v in done if before is None or v < before]
     return os.path.join(path, f"v{done[-1]}") if done else None
 
 
@@ -50,7 +51,8 @@ def run_corpus_ingest(spark: SparkSession, tables_dir: str, state_dir: str) -> s
                 .agg(F.min(packed).alias("_row")).select(*[F.col("_row")[c].alias(c) for c in UTT_COLUMNS]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest(spark, store)
+        # A replayed batch rewrites its own version, so it must not read it.
+        prev = _latest(spark, store, before=batch_id)
         current = batch
         if prev is not None:
             stored = spark.read.parquet(prev)
