@@ -32,7 +32,8 @@ MIN_WEIGHT = 2.0                 # log odds
 MAX_ENTRIES = 200_000            # candidate entries, most frequent first
 
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs used for letters.
-LOOK_ALIKES = str.maketrans("аеорсухіјѕкмнтвοαερικνυτ" "0134578@$", "aeopcyxijskmhtboaepikvyt" "oieastbas")
+LOOK_ALIKES = str.maketrans("аеорсухіјѕкмнтвοαερικνυτ" "0134578@$",
+                            "aeopcyxijskmhtboaepikvyt" "oieastbas")
 _BETWEEN = re.compile(r"[\W_]+")
 
 
