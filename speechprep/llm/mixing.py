@@ -8,6 +8,8 @@ documents are kept.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,37 +47,54 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
-def learn_topics(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The average profile and TOPICS centres of what differs from it (spherical k-means)."""
+@dataclass
+class Topics:
+    """Average word profile of each language, and centres of what documents differ by.
+
+    Without their language's average, documents fall into topics that all languages
+    share; topics of one language each would contradict the language targets.
+    """
+    averages: dict[str, np.ndarray]
+    centres: np.ndarray
+
+    def differences(self, buckets: pa.Array, langs: pa.Array) -> np.ndarray:
+        none = np.zeros(BUCKETS)
+        return _unit(_profiles(buckets)) - np.array([self.averages.get(x, none) for x in langs.to_pylist()])
+
+
+def learn_topics(docs: DataFrame) -> Topics:
+    """Topics from a sample of documents, by spherical k-means."""
     sample = bounded_sample(docs.filter(F.length("text") > 0), SAMPLE_DOCS, "doc_id")
-    found = sample.select(_buckets(F.col("text")).alias("b")).toArrow().column("b").combine_chunks()
+    found = sample.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"),
+                          _buckets(F.col("text")).alias("b")).toArrow().sort_by("doc_id").combine_chunks()
     if not len(found):
-        return np.zeros(BUCKETS), np.zeros((1, BUCKETS))
-    x = _unit(_profiles(found))
-    mean = x.mean(0)
-    x = x[np.lexsort(x.T[:8])] - mean            # an order that no partitioning changes
+        return Topics({}, np.zeros((1, BUCKETS)))
+    buckets, langs = (found.column(c).combine_chunks() for c in ("b", "lang"))
+    profiles, names = _unit(_profiles(buckets)), np.array(langs.to_pylist(), object)
+    topics = Topics({lang: profiles[names == lang].mean(0) for lang in set(names.tolist())}, np.zeros(0))
+    x = topics.differences(buckets, langs)
     centres = x[np.linspace(0, len(x) - 1, TOPICS).astype(int)]
     for _ in range(20):
         nearest = (x @ _unit(centres).T).argmax(1)
         centres = np.array([x[nearest == k].sum(0) if (nearest == k).any() else centres[k]
                             for k in range(TOPICS)])
-    return mean, _unit(centres)
+    topics.centres = _unit(centres)
+    return topics
 
 
-def with_topics(docs: DataFrame, topics: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def with_topics(docs: DataFrame, topics: Topics) -> DataFrame:
     """``docs`` plus topic and tokens (words, at least 1)."""
-    mean, centres = topics
-
-    def assign(buckets: pa.Array) -> list[np.ndarray]:
+    def assign(buckets: pa.Array, langs: pa.Array) -> list[np.ndarray]:
         near, size = [], []
         for at in range(0, len(buckets), 512):
-            x = _profiles(buckets.slice(at, 512))
-            near.append(((_unit(x) - mean) @ centres.T).argmax(1))
+            x = topics.differences(buckets.slice(at, 512), langs.slice(at, 512))
+            near.append((x @ topics.centres.T).argmax(1))
             size.append(np.maximum(1, pa.compute.fill_null(
                 pa.compute.list_value_length(buckets.slice(at, 512)), 0).to_numpy()))
         return [np.concatenate([np.zeros(0), *near]).astype(np.int32),
                 np.concatenate([np.zeros(0), *size]).astype(np.int64)]
-    return with_computed(docs, [_buckets(F.col("text"))], {"topic": "int", "tokens": "bigint"}, assign)
+    return with_computed(docs, [_buckets(F.col("text")), F.coalesce("lang", F.lit(""))],
+                         {"topic": "int", "tokens": "bigint"}, assign)
 
 
 def rake(cells: DataFrame) -> DataFrame:
