@@ -90,11 +90,13 @@ def learn_languages(docs: DataFrame) -> LanguageFilters:
             langs = np.array(batch.column("lang").to_pylist(), object)
             for lang in set(langs.tolist()):
                 data, offsets = flat_bytes(batch.column("text").filter(pa.array(langs == lang)))
-                grams = [_grams(data[a:b]) for a, b in zip(offsets, offsets[1:], strict=False)]
-                found, n = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)),
-                     pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
+                cuts = np.unique(np.searchsorted(offsets, [*range(0, len(data), PIECE), len(data)]))
+                for a, b in zip(cuts, cuts[1:], strict=False):
+                    grams = [_grams(data[i:j]) for i, j in zip(offsets[a:b], offsets[a + 1:b + 1], strict=True)]
+                    found, n = np.unique(np.concatenate(grams), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)),
+                         pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
 
     used = (sample.mapInArrow(count, "lang string, gram bigint, n bigint")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).filter("n > 1")
