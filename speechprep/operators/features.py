@@ -1,58 +1,28 @@
 """Feature-matrix operators: deltas, moments, normaliser, normalisation, context.
 
-Matrices are ``array<array<float>>`` (frames x bins). Per-frame arithmetic is
-written with Spark's higher-order functions so it stays in the JVM; moments are
-summed per Arrow batch with NumPy so only (channel, bin) partial sums are
-shuffled, never frames.
+Matrices are ``array<array<float>>`` (frames x bins). Arithmetic on whole matrices runs
+in NumPy on Arrow batches. Moments move only the sums of each matrix, never frames.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechprep.operators.labels import FEATURE_DIM, feature_rows
 
-# First-order regression filter over offsets -2..2 (divided by 10), and its
-# self-convolution over offsets -4..4 for the second order.
-DELTA_TAPS = {1: 0.1, 2: 0.2, -1: -0.1, -2: -0.2}
+# Second differences are a first-order regression applied twice; these are its weights
+# over offsets -4..4.
 DELTA2_TAPS = {-4: 0.04, -3: 0.04, -2: 0.01, -1: -0.04, 0: -0.1, 1: -0.04, 2: 0.01, 3: 0.04, 4: 0.04}
+MATRICES_AT_ONCE = 64
 VARIANCE_FLOOR = 1e-10
 
 
-def _tap_sum(taps: dict[int, float]) -> str:
-    # Written as differences from the centre frame (the taps sum to zero), so a
-    # constant run gives exactly zero.
-    def at(k):
-        return f"cast(feats[least(greatest(t + ({k}), 0), n - 1)][b] as double)"
-    terms = [f"({c!r}D * ({at(k)} - {at(0)}))" for k, c in sorted(taps.items()) if k != 0]
-    return " + ".join(terms)
-
-
-def _first_order_sql() -> str:
-    # ((x[t+1] - x[t-1]) + 2 (x[t+2] - x[t-2])) / 10 with clamped indexes
-    def at(k):
-        return f"cast(feats[least(greatest(t + ({k}), 0), n - 1)][b] as double)"
-    return f"((({at(1)} - {at(-1)}) + 2D * ({at(2)} - {at(-2)})) / 10D)"
-
-
-def delta_expr(feats: str = "feats"):
-    """Column: each frame followed by its first and second differences (3x width)."""
-    sql = f"""
-      transform({feats}, (row, t) -> concat(
-        row,
-        transform(row, (x, b) -> cast({_first_order_sql()} as float)),
-        transform(row, (x, b) -> cast(({_tap_sum(DELTA2_TAPS)}) as float))))
-    """
-    return F.expr(sql.replace("feats[", f"{feats}[").replace(" n - 1", f" size({feats}) - 1"))
-
-
-def add_deltas(matrices: DataFrame, feats: str = "feats") -> DataFrame:
-    return matrices.withColumn(feats, delta_expr(feats))
-
-
 def deltas_np(x: np.ndarray) -> np.ndarray:
     """Static, delta and second-order frames of one matrix, in float64."""
     t = x.shape[0]
@@ -68,76 +38,98 @@ def deltas_np(x: np.ndarray) -> np.ndarray:
     return np.concatenate([x, d1, d2], axis=1)
 
 
-def _matrices(batch: pa.RecordBatch, name: str, dim: int):
-    """Yield (row index, T x dim float64 matrix) for non-null rows of a batch."""
-    col = batch.column(name)
-    if isinstance(col, pa.ChunkedArray):
-        col = col.combine_chunks()
-    frames = col.flatten()
-    values = frames.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    frame_off = np.asarray(frames.offsets)
-    row_off = np.asarray(col.offsets)
-    base_f = row_off[0]
-    base_v = frame_off[0]
-    valid = col.is_valid().to_numpy(zero_copy_only=False)
-    for i in range(len(col)):
-        if not valid[i]:
-            continue
-        f0, f1 = row_off[i] - base_f, row_off[i + 1] - base_f
-        v0, v1 = frame_off[f0] - base_v, frame_off[f1] - base_v
-        n = f1 - f0
-        if v1 - v0 != n * dim:
-            raise ValueError(f"matrix of row {i} is not {n} x {dim}")
-        yield i, values[v0:v1].reshape(n, dim)
-
-
-def moments(matrices: DataFrame, feats: str = "feats", weight: str | None = None,
-            dim: int = FEATURE_DIM, with_deltas: bool = True, by: str | None = None) -> DataFrame:
-    """Frame count, sum and sum of squares per (channel, bin), optionally per ``by``.
+def matrices_of(column: pa.ListArray) -> Iterator[np.ndarray | None]:
+    """The float64 matrix of each row; None for a null or one with frames of unequal width."""
+    frames = column.flatten()
+    values = frames.flatten().to_numpy(zero_copy_only=False)
+    lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    widths = pc.fill_null(pc.list_value_length(frames), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(widths, dtype=np.int64)])
+    first = 0
+    for n, known in zip(lengths, column.is_valid().to_pylist()):
+        own = widths[first:first + n]
+        if not known or (n and (own != own[0]).any()):
+            yield None
+        else:
+            part = values[ends[first]:ends[first + n]]
+            yield part.reshape(n, own[0] if n else 0).astype(np.float64)
+        first += n
+
+
+def column_of(found: list[np.ndarray | None]) -> pa.ListArray:
+    """The float32 column that holds the given matrices; None becomes null."""
+    kept = [x for x in found if x is not None]
+    values = np.concatenate([np.empty(0, np.float32), *[x.ravel().astype(np.float32) for x in kept]])
+    widths = np.concatenate([[0], *[np.full(len(x), x.shape[1]) for x in kept]])
+    lengths = np.array([0] + [0 if x is None else len(x) for x in found])
+    frames = pa.ListArray.from_arrays(pa.array(np.cumsum(widths), pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), frames,
+                                    mask=pa.array([x is None for x in found], pa.bool_()))
+
+
+def map_matrices(df: DataFrame, change: Callable[[np.ndarray], np.ndarray], feats: str = "feats") -> DataFrame:
+    """``df`` with every matrix replaced by ``change`` of it; nulls stay null."""
+    def changed(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, MATRICES_AT_ONCE):
+                part = batch.slice(start, MATRICES_AT_ONCE)
+                found = list(matrices_of(part.column(feats)))
+                if sum(x is None for x in found) > part.column(feats).null_count:
+                    raise ValueError("a matrix has frames of unequal width")
+                new = column_of([x if x is None else change(x) for x in found])
+                yield pa.RecordBatch.from_arrays(
+                    [new if name == feats else part.column(name) for name in part.schema.names],
+                    names=part.schema.names)
+    return df.mapInArrow(changed, df.schema)
 
-    Each Arrow batch is reduced to one partial row per (group, channel, bin);
-    ``weight`` scales a row's contribution (used to count identical copies once).
-    """
-    width = 3 * dim if with_deltas else dim
-    cols = [feats] + ([weight] if weight else []) + ([by] if by else [])
-    schema = ("grp string, channel int, bin int, n double, sum double, sumsq double")
 
-    def partials(batches):
+def add_deltas(matrices: DataFrame, feats: str = "feats") -> DataFrame:
+    """Each frame followed by its first and second differences (3x width)."""
+    return map_matrices(matrices, deltas_np, feats)
+
+
+def matrix_sums(features: DataFrame, dim: int = FEATURE_DIM, with_deltas: bool = True) -> DataFrame:
+    """Frame count, sums and sums of squares of every stored matrix, made where it is read.
+
+    The sums are null for a null matrix and for one that is not ``dim`` wide.
+    """
+    def reduced(batches):
         for batch in batches:
-            acc: dict = {}
-            w = (batch.column(weight).to_numpy(zero_copy_only=False) if weight else None)
-            g = (batch.column(by).to_pylist() if by else None)
-            for i, x in _matrices(batch, feats, dim):
-                full = deltas_np(x) if with_deltas else x
-                wi = float(w[i]) if w is not None else 1.0
-                key = g[i] if g is not None else ""
-                a = acc.setdefault(key, [0.0, np.zeros(width), np.zeros(width)])
-                a[0] += wi * full.shape[0]
-                a[1] += wi * full.sum(axis=0)
-                a[2] += wi * (full * full).sum(axis=0)
-            if not acc:
-                continue
-            keys, chans, bins, ns, sums, sqs = [], [], [], [], [], []
-            for key, (n, s, ss) in acc.items():
-                for j in range(width):
-                    keys.append(key)
-                    chans.append(j // dim)
-                    bins.append(j % dim)
-                    ns.append(n)
-                    sums.append(float(s[j]))
-                    sqs.append(float(ss[j]))
+            counts, sums, squares = [], [], []
+            for x in matrices_of(batch.column("feats")):
+                fits = x is not None and len(x) and x.shape[1] == dim
+                full = (deltas_np(x) if with_deltas else x) if fits else None
+                counts.append(len(full) if fits else None)
+                sums.append(full.sum(axis=0) if fits else None)
+                squares.append((full * full).sum(axis=0) if fits else None)
+            doubles = pa.list_(pa.float64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.string()), pa.array(chans, pa.int32()), pa.array(bins, pa.int32()),
-                 pa.array(ns, pa.float64()), pa.array(sums, pa.float64()), pa.array(sqs, pa.float64())],
-                names=["grp", "channel", "bin", "n", "sum", "sumsq"])
+                [batch.column("utt_id"), batch.column("fp"), pa.array(counts, pa.int64()),
+                 pa.array(sums, doubles), pa.array(squares, doubles)],
+                names=["utt_id", "fp", "frames", "sums", "squares"])
+    return features.select("utt_id", F.xxhash64("feats").alias("fp"), "feats").mapInArrow(
+        reduced, "utt_id string, fp long, frames long, sums array<double>, squares array<double>")
 
-    out = (matrices.select(*cols).mapInArrow(partials, schema)
-           .groupBy("grp", "channel", "bin")
-           .agg(F.round(F.sum("n")).cast("long").alias("n"), F.sum("sum").alias("sum"),
-                F.sum("sumsq").alias("sumsq")))
-    if by:
-        return out.withColumnRenamed("grp", by)
-    return out.drop("grp")
+
+def moments(features: DataFrame, keys: DataFrame, dim: int = FEATURE_DIM, with_deltas: bool = True,
+            by: str | None = None) -> DataFrame:
+    """Frame count, sum and sum of squares per (channel, bin), optionally per ``by``.
+
+    ``keys`` names the matrices that count: (utt_id, fp, copies) and ``by``. Only the
+    sums of a matrix are moved to meet its key, never its frames. Each of several
+    identical copies counts for its share, so that a key counts once.
+    """
+    group = [by] if by else []
+    met = matrix_sums(features, dim, with_deltas).join(keys.select("utt_id", "fp", "copies", *group), ["utt_id", "fp"])
+    sums = F.when(F.col("sums").isNotNull(), F.col("sums")).otherwise(F.raise_error(F.concat(
+        F.lit(f"matrix is not {dim} wide: "), F.col("utt_id"))))
+    cells = met.select(*group, "copies", "frames", "squares", F.posexplode(sums).alias("_at", "_sum"))
+    share = F.lit(1.0) / F.col("copies")
+    return (cells.withColumn("_square", F.get("squares", F.col("_at")))
+            .groupBy(*group, F.floor(F.col("_at") / dim).cast("int").alias("channel"),
+                     (F.col("_at") % dim).cast("int").alias("bin"))
+            .agg(F.round(F.sum(F.col("frames") * share)).cast("long").alias("n"),
+                 F.sum(F.col("_sum") * share).alias("sum"), F.sum(F.col("_square") * share).alias("sumsq")))
 
 
 def normalizer(moment_rows: DataFrame) -> DataFrame:
@@ -157,23 +149,23 @@ def collect_normalizer(norm: DataFrame, width: int) -> tuple[list[float], list[f
 
 
 def apply_normalizer(matrices: DataFrame, mean: list[float], var: list[float],
-                     feats: str = "feats", dim: int = FEATURE_DIM) -> DataFrame:
-    """(x + mean) * var per dimension, with a (channel, bin) layout of ``dim`` bins."""
-    m = F.lit(mean).cast("array<double>")
-    v = F.lit(var).cast("array<double>")
-    return matrices.withColumn(feats, F.transform(feats, lambda row: F.transform(
-        row, lambda x, j: ((x.cast("double") + F.element_at(m, j + 1))
-                           * F.element_at(v, j + 1)).cast("float"))))
+                     feats: str = "feats") -> DataFrame:
+    """(x + mean) * var per dimension."""
+    shift, scale = np.array(mean), np.array(var)
+    return map_matrices(matrices, lambda x: (x + shift) * scale if len(x) else x, feats)
 
 
 def splice_context(matrices: DataFrame, left: int = 15, right: int = 5,
                    feats: str = "feats") -> DataFrame:
-    """One row per frame with frames t-left..t+right concatenated (edges repeated)."""
-    exploded = matrices.select("utt_id", feats, F.posexplode(feats).alias("frame", "_row"))
-    n = F.size(feats)
-    context = F.flatten(F.transform(F.sequence(F.lit(-left), F.lit(right)), lambda j: F.element_at(
-        F.col(feats), F.least(F.greatest(F.col("frame") + j, F.lit(0)), n - 1) + 1)))
-    return exploded.select("utt_id", F.col("frame").cast("int"), context.alias("context"))
+    """One row per frame with frames t-left..t+right concatenated (edges repeated).
+
+    A matrix's windows are built together, so that no frame's row carries the matrix.
+    """
+    last = F.size(feats) - 1
+    windows = F.transform(feats, lambda _, t: F.flatten(F.transform(
+        F.sequence(t - left, t + right),
+        lambda at: F.get(F.col(feats), F.least(F.greatest(at, F.lit(0)), last)))))
+    return matrices.select("utt_id", F.posexplode(windows).alias("frame", "context"))
 
 
 def quarantine(features: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:

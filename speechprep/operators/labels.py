@@ -126,22 +126,14 @@ def usable_examples(features: DataFrame, alignments: DataFrame) -> DataFrame:
                     "fp", "copies", "labels"))
 
 
-def chosen_matrices(features: DataFrame, keys: DataFrame, dedup: bool = True) -> DataFrame:
-    """Feature rows of ``keys`` (utt_id, fp, copies, ...) holding the chosen matrix.
-
-    With ``dedup`` one row per key (identical copies collapse, which moves the
-    matrices once by key). Without it every identical copy is kept and
-    ``_weight`` = 1/copies, so additive statistics count each key once while the
-    matrices stay where they were read.
-    """
+def chosen_matrices(features: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per key of ``keys`` (utt_id, fp, ...) with its chosen matrix; identical copies collapse."""
     picked = (features.select("utt_id", "feats", F.xxhash64("feats").alias("_fp"))
               .join(keys.withColumnRenamed("fp", "_want"), "utt_id")
               .filter(F.col("_fp") == F.col("_want")).drop("_fp", "_want"))
-    if dedup:
-        others = [c for c in picked.columns if c not in ("utt_id", "feats")]
-        return picked.groupBy("utt_id").agg(
-            F.any_value("feats").alias("feats"), *[F.any_value(c).alias(c) for c in others])
-    return picked.withColumn("_weight", F.lit(1.0) / F.col("copies"))
+    others = [c for c in picked.columns if c not in ("utt_id", "feats")]
+    return picked.groupBy("utt_id").agg(
+        F.any_value("feats").alias("feats"), *[F.any_value(c).alias(c) for c in others])
 
 
 def drop_unaligned(features: DataFrame, alignments: DataFrame) -> DataFrame:

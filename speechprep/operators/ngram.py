@@ -12,6 +12,8 @@ from speechprep.functions.rank import global_rank
 SECTION = r"^\\([0-9]+)-grams:$"
 DECLARED = r"^ngram\s+([0-9]+)\s*=\s*([0-9]+)$"
 
+CLOSED = -100000.0               # back-off weight of a history that must not be left
+
 
 def parse_arpa(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """ARPA lines (line_no, line) to (line_no, n, words, logp, backoff).
@@ -116,6 +118,55 @@ def drop_oov(entries: DataFrame, oovs: DataFrame) -> DataFrame:
     return entries.join(hit, "line_no", "left_anti")
 
 
+def reverse_ngrams(entries: DataFrame) -> DataFrame:
+    """The model that reads sentences from right to left and scores them alike.
+
+    Words are reversed and the sentence marks change places. The value of an n-gram is
+    its probability and back-off, plus the probabilities of its shorter beginnings, less
+    those of the same lengths from its second word on. Runs of words that the model lacks
+    are added with probability 0 (in logarithms) and a back-off that closes them. Lines
+    are numbered by order and words, as :func:`write_arpa` takes them.
+    """
+    order = entries.agg(F.max("n")).first()[0] or 0
+    given = (entries.groupBy("n", "words").agg(F.max_by(F.struct("logp", "backoff"), "line_no").alias("_e"))
+             .select("n", "words", F.col("_e.logp").alias("logp"), F.col("_e.backoff").alias("backoff")))
+    marks = given.filter((F.col("n") == 1) & F.array_join("words", " ").isin("<s>", "</s>")).collect()
+    edges = {r["words"][0]: r for r in marks}
+    start = edges["<s>"]["logp"] if "<s>" in edges else 0.0
+    end = edges["</s>"]["logp"] + edges["</s>"]["backoff"] if "</s>" in edges else 0.0
+    # The start mark is never predicted, so its own probability has no part in the sums.
+    given = given.withColumn("logp", F.when(F.array_join("words", " ") == "<s>", 0.0).otherwise(F.col("logp")))
+    spans = [given.filter(F.col("n") > size).select(F.explode(F.transform(
+        F.sequence(F.lit(1), F.col("n") - size + 1), lambda at: F.slice("words", at, size))).alias("words"))
+        for size in range(1, order)]
+    every = given
+    for span in spans:
+        every = every.unionByName(span.withColumn("n", F.size("words")), allowMissingColumns=True)
+    full = every.groupBy("n", "words").agg(F.max("logp").alias("logp"), F.max("backoff").alias("backoff"))
+    parts = full.filter(F.col("n") > 1).select("words", F.explode(F.sequence(F.lit(1), F.col("n") - 1)).alias("size"))
+    signed = parts.select("words", F.explode(F.array(
+        F.struct(F.slice("words", 1, F.col("size")).alias("part"), F.lit(1).alias("sign")),
+        F.struct(F.slice("words", 2, F.col("size")).alias("part"), F.lit(-1).alias("sign")))).alias("p"))
+    sums = (signed.select("words", "p.part", "p.sign")
+            .join(full.select(F.col("words").alias("part"), F.coalesce("logp", F.lit(0.0)).alias("_p")), "part")
+            .groupBy("words").agg(F.sum(F.col("sign") * F.col("_p")).alias("_parts")))
+    mark = F.map_from_arrays(F.array(F.lit("<s>"), F.lit("</s>")), F.array(F.lit("</s>"), F.lit("<s>")))
+    flipped = F.transform(F.reverse("words"), lambda w: F.coalesce(F.try_element_at(mark, w), w))
+    value = sum((F.coalesce(c, F.lit(0.0)) for c in (F.col("logp"), F.col("backoff"), F.col("_parts"))), F.lit(0.0))
+    first = F.get("words", F.lit(0)) == "<s>"
+    turned = full.join(sums, "words", "left").select(
+        "n", flipped.alias("words"), value.alias("logp"), F.col("logp").isNull().alias("_added"))
+    alone = first & (F.col("n") == 1)
+    valued = turned.select(
+        "n", "words",
+        F.when(alone, F.lit(start)).when(first & (F.col("n") == 2), F.col("logp") + end)
+        .otherwise(F.col("logp")).alias("logp"),
+        F.when(F.col("n") == order, 0.0).when(F.col("_added"), CLOSED).when(alone, F.lit(end))
+        .otherwise(0.0).alias("backoff"))
+    return global_rank(valued, ["n", "words"], "_r").select(
+        (F.col("_r") + 1).cast("int").alias("line_no"), "n", "words", "logp", "backoff")
+
+
 def unigram_model(texts: DataFrame, text: str = "text") -> DataFrame:
     """cost(w) = -ln(count / (tokens + lines)); the sentence end counts once per line."""
     lines = texts.select(whitespace_tokens(F.coalesce(F.col(text), F.lit(""))).alias("_t"))

@@ -475,8 +475,7 @@ def _matrices_by_speaker(t: Tables) -> DataFrame:
 def speaker_cmvn_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per speaker-variant frame counts and per-bin sums and squares of static features."""
     t = Tables(spark, tables_dir)
-    mats = lab.chosen_matrices(t.features, _matrices_by_speaker(t), dedup=False)
-    m = feat_ops.moments(mats, weight="_weight", with_deltas=False, by="spk_key")
+    m = feat_ops.moments(t.features, _matrices_by_speaker(t), with_deltas=False, by="spk_key")
     return m.select("spk_key", "bin", "n", "sum", "sumsq")
 
 

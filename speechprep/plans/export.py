@@ -12,10 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speechprep.functions.keys import base_utterance
 from speechprep.functions.rank import checkpoint_dir, scratch_path
 from speechprep.operators import features as feat_ops
 from speechprep.operators import labels as lab
 from speechprep.operators import ordering
+from speechprep.operators.classifier import classify_frames, fit_frames, frame_report
+from speechprep.operators.splits import holdout_by_speaker
 from speechprep.sources import records, storage
 from speechprep.sources.resources import transition_map
 from speechprep.sources.tables import Tables
@@ -204,16 +207,15 @@ def label_priors(spark: SparkSession, tables_dir: str, n_classes: int = N_CLASSE
     return lab.label_priors(counts, n_classes, drop_singletons)
 
 
-def _usable_matrices(spark: SparkSession, tables_dir: str, dedup: bool) -> DataFrame:
+def _usable_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     f, a, _ = _inputs(spark, tables_dir)
-    usable = lab.usable_examples(f, a).select("utt_id", "fp", "copies")
-    return lab.chosen_matrices(f, usable, dedup=dedup)
+    return lab.chosen_matrices(f, lab.usable_examples(f, a).select("utt_id", "fp"))
 
 
 def feature_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frame count, sums and sums of squares per (channel, bin) of delta features."""
-    m = _usable_matrices(spark, tables_dir, dedup=False)
-    return feat_ops.moments(m, weight="_weight").select("channel", "bin", "n", "sum", "sumsq")
+    f, a, _ = _inputs(spark, tables_dir)
+    return feat_ops.moments(f, lab.usable_examples(f, a))
 
 
 def feature_normalizer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,7 +301,7 @@ def _normalizer_lists(spark: SparkSession, tables_dir: str):
 def normalize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delta features of usable examples under the global normaliser."""
     mean, var = _normalizer_lists(spark, tables_dir)
-    m = _usable_matrices(spark, tables_dir, dedup=True).select("utt_id", "feats")
+    m = _usable_matrices(spark, tables_dir).select("utt_id", "feats")
     return feat_ops.apply_normalizer(feat_ops.add_deltas(m), mean, var)
 
 
@@ -382,3 +384,33 @@ def run_training_export(spark: SparkSession, tables_dir: str, out_dir: str, seed
 def training_export(spark: SparkSession, tables_dir: str, seed=EXPORT_SEED) -> DataFrame:
     """Numbered, blocked training examples of the export (the job's main table)."""
     return training_examples(spark, tables_dir, seed)
+
+
+def train_frame_classifier(spark: SparkSession, tables_dir: str, seed=777, percent: float = 20,
+                           out_dir: str | None = None) -> DataFrame:
+    """Predicted class of every frame of the held-out speakers, learned from the others.
+
+    The held-out speakers, the predictions and a report of the accuracy are stored in
+    ``out_dir``, else in a fresh folder under the session's checkpoint directory if there
+    is one. With fewer speakers than one held-out speaker needs, there are no rows.
+    """
+    f, a, r = _inputs(spark, tables_dir)
+    usable = lab.usable_with_classes(f, a, transition_map(r))
+    speaker = F.regexp_extract(base_utterance("utt_id"), r"^(.*)-[^-]*-[^-]*$", 1)
+    split = holdout_by_speaker(usable.select("utt_id", speaker.alias("spk_id")), percent, seed)
+    heldout = split.filter(F.col("split") == "heldout")
+    if heldout.isEmpty():
+        return spark.createDataFrame([], "utt_id string, frame int, predicted int")
+
+    def examples(name: str) -> DataFrame:
+        keys = usable.join(split.filter(F.col("split") == name).select("utt_id"), "utt_id", "left_semi")
+        return lab.chosen_matrices(f, keys.select("utt_id", "fp", "classes"))
+    model = fit_frames(examples("train"))
+    predictions = classify_frames(examples("heldout"), model)
+    base = out_dir or (scratch_path(spark, "frame-classifier") if checkpoint_dir(spark) else None)
+    if base:
+        heldout.select("spk_id").distinct().write.parquet(os.path.join(base, "heldout_speakers"))
+        predictions.write.parquet(os.path.join(base, "predictions"))
+        predictions = spark.read.parquet(os.path.join(base, "predictions"))
+        frame_report(predictions, model.most_frequent).write.parquet(os.path.join(base, "report"))
+    return predictions.select("utt_id", "frame", "predicted")

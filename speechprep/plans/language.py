@@ -208,6 +208,13 @@ def _rule_rows(df: DataFrame, rule: str, file: str, item: str) -> DataFrame:
 RESERVED_PHONE = r"^(<eps>|#[0-9]+)$|_[BEIS]$"
 
 
+def silence_probs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silence after each pronunciation and correction factors for what comes before it."""
+    r = _resources(spark, tables_dir)
+    return lx.silence_probs(rs.lexiconp(r).select("line_no", "word", "phones", "prob"), rs.silence_counts(r),
+                            rs.pronunciation_pairs(r))
+
+
 def validate_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of the dictionary rules by (rule, file, line_no) with the offending item."""
     r = _resources(spark, tables_dir)
@@ -341,6 +348,11 @@ def drop_oov_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ng.drop_oov(entries, ng.oov_unigrams(entries, build_vocabulary(spark, tables_dir)))
 
 
+def reverse_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model turned round, to read sentences from right to left."""
+    return ng.reverse_ngrams(parse_arpa(spark, tables_dir))
+
+
 def unigram_grammar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unigram costs of the repaired transcripts."""
     return ng.unigram_model(repaired(spark, tables_dir).utterances)

@@ -77,3 +77,19 @@ def phone_list(resource_lines: DataFrame, name: str) -> DataFrame:
     """(line_no, pos, phone) of a phone file, every token of every line."""
     return tokens_of(resource_lines, name).select(
         "line_no", F.posexplode("tokens").alias("pos", "phone"))
+
+
+def silence_counts(resource_lines: DataFrame) -> DataFrame:
+    """(line_no, pron, counts of silence and none before it, and after it) per pronunciation."""
+    t = tokens_of(resource_lines, SIL_COUNTS).filter(F.size("tokens") >= 5)
+    names = ["sil_before", "nonsil_before", "sil_after", "nonsil_after"]
+    return t.select("line_no", F.array_join(F.slice("tokens", F.lit(5), F.size("tokens")), " ").alias("pron"),
+                    *[F.get("tokens", F.lit(i)).cast("double").alias(name) for i, name in enumerate(names)])
+
+
+def pronunciation_pairs(resource_lines: DataFrame) -> DataFrame:
+    """(line_no, count, left, right) of pronunciations that follow each other."""
+    fields = resource_file(resource_lines, PRON_BIGRAMS).select("line_no", F.split("line", "\t").alias("f"))
+    return fields.filter(F.size("f") == 3).select(
+        "line_no", F.get("f", F.lit(0)).cast("double").alias("count"),
+        *[F.trim(F.get("f", F.lit(i))).alias(name) for i, name in ((1, "left"), (2, "right"))])

@@ -147,3 +147,28 @@ def test_blocks_are_exact(spark, sf001):
         assert r.block_id == r.example_id // 7 and r.block_pos == r.example_id % 7
     order = [r.utt_id for r in sorted(rows, key=lambda r: r.example_id)]
     assert order == sorted(order, key=lambda s: s.encode())
+
+
+def test_frame_classifier_beats_the_majority(spark, sf001, tmp_path):
+    got = export.train_frame_classifier(spark, sf001, out_dir=str(tmp_path / "model")).collect()
+    held = {r.spk_id for r in spark.read.parquet(str(tmp_path / "model" / "heldout_speakers")).collect()}
+    usable = {r.utt_id: r for r in export._usable_classes(spark, sf001).collect()}
+    speakers = {k: k.split("_")[-1].rsplit("-", 2)[0] for k in usable}
+    assert len(held) == len(set(speakers.values())) // 5
+    truth = {(k, i): c for k, r in usable.items() if speakers[k] in held for i, c in enumerate(r.classes)}
+    assert truth.keys() == {(r.utt_id, r.frame) for r in got} and len(got) == len(truth)
+    right = sum(truth[r.utt_id, r.frame] == r.predicted for r in got) / len(got)
+    report = spark.read.parquet(str(tmp_path / "model" / "report")).first()
+    assert report.accuracy == pytest.approx(right) and right >= max(0.4, 1.5 * report.majority_accuracy)
+
+
+def test_matrix_operators_on_odd_matrices(spark):
+    rows = [("a", [[1.0, 2.0], [3.0, 5.0], [4.0, 9.0]]), ("b", None), ("c", []), ("d", [[7.0, 8.0]])]
+    df = spark.createDataFrame(rows, "utt_id string, feats array<array<float>>").coalesce(1)
+    deltas = {r.utt_id: r.feats for r in feat_ops.add_deltas(df).collect()}
+    assert deltas["b"] is None and deltas["c"] == [] and deltas["d"] == [[7.0, 8.0, 0.0, 0.0, 0.0, 0.0]]
+    assert [len(f) for f in deltas["a"]] == [6, 6, 6]
+    assert deltas["a"][0][2] == pytest.approx((3 - 1 + 2 * (4 - 1)) / 10)
+    spliced = {(r.utt_id, r.frame): r.context for r in feat_ops.splice_context(df, 1, 2).collect()}
+    assert len(spliced) == 4 and spliced["d", 0] == [7.0, 8.0] * 4
+    assert spliced["a", 1] == [1.0, 2.0, 3.0, 5.0, 4.0, 9.0, 4.0, 9.0]

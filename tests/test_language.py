@@ -133,3 +133,57 @@ def test_mask_and_encode(spark, sf001):
     masked = {(r.utt_id, r.raw): r.text for r in lang.mask_oov_words(spark, sf001).collect()}
     for r in enc[:100]:
         assert r.n_oov == masked[(r.utt_id, r.raw)].split().count("<UNK>")
+
+
+def test_silence_probs_example(spark):
+    lexicon = spark.createDataFrame([(1, "a", ["x"], 1.0), (2, "b", ["y", "z"], 0.5), (3, "c", ["x"], 1.0)],
+                                    "line_no int, word string, phones array<string>, prob double")
+    counts = spark.createDataFrame(
+        [(1, "a x", 3.0, 7.0, 6.0, 2.0), (2, "b y z", 1.0, 9.0, 0.0, 500.0), (3, "<s>", 0.0, 0.0, 8.0, 2.0)],
+        "line_no int, pron string, sil_before double, nonsil_before double, sil_after double, nonsil_after double")
+    pairs = spark.createDataFrame([(1, 10.0, "a x", "b y z"), (2, 4.0, "unknown u", "a x")],
+                                  "line_no int, count double, left string, right string")
+    got = {r.word: r for r in lx.silence_probs(lexicon, counts, pairs).collect()}
+    # Silence comes before 4 of 20 words, so 0.2 x 2 and 0.8 x 2 smooth the counts.
+    assert got["a"].sil_after == 0.64 and got["b"].sil_after == 0.01 and got["c"].sil_after == 0.2
+    assert (got["b"].sil_factor, got["b"].nonsil_factor) == (round(3 / 8.4, 2), round(11 / 5.6, 2))
+    assert (got["a"].sil_factor, got["a"].nonsil_factor) == (2.5, 1.5)
+    assert got["<s>"].sil_after == 0.7 and got["<s>"].sil_factor is None
+    assert got["</s>"].sil_after is None and got["</s>"].sil_factor == 1.0
+
+
+def test_silence_probs_cover_the_lexicon(spark, sf001):
+    rows = lang.silence_probs(spark, sf001).collect()
+    assert len({(r.word, tuple(r.phones or ())) for r in rows}) == len(rows) > 3000
+    assert all(0.01 <= r.sil_after <= 0.99 for r in rows if r.word != "</s>")
+    assert len({r.sil_after for r in rows}) > 20 and len({r.sil_factor for r in rows}) > 20
+
+
+def test_reversed_model_scores_sentences_alike(spark):
+    # A made-up trigram model; the bigram "b c" is missing under its trigram.
+    rows = [(["<s>"], -99.0, -0.3), (["a"], -0.5, -0.2), (["b"], -0.7, -0.1), (["c"], -0.9, -0.4), (["</s>"], -0.6, 0.0),
+            (["<s>", "a"], -0.2, -0.25), (["a", "b"], -0.3, -0.15), (["c", "</s>"], -0.35, 0.0),
+            (["<s>", "a", "b"], -0.12, 0.0), (["a", "b", "c"], -0.22, 0.0)]
+    entries = spark.createDataFrame([(i, len(w), w, p, b) for i, (w, p, b) in enumerate(rows)],
+                                    "line_no int, n int, words array<string>, logp double, backoff double")
+    turned = ng.reverse_ngrams(entries)
+    got = {tuple(r.words): r for r in turned.collect()}
+    assert len(got) == turned.count() == 11 and got[("c", "b")].backoff == ng.CLOSED
+    p = {tuple(w): x for w, x, _ in rows} | {("<s>",): 0.0, ("b", "c"): 0.0}
+    b = {tuple(w): x for w, _, x in rows}
+    assert got[("<s>",)].logp == -99.0 and got[("<s>",)].backoff == pytest.approx(-0.6)
+    assert got[("b", "a")].logp == pytest.approx(p["a", "b"] + b["a", "b"] + p["a",] - p["b",])
+    assert got[("<s>", "c")].logp == pytest.approx(p["c", "</s>"] + p["c",])
+    assert got[("c", "b", "a")].logp == pytest.approx(
+        p["a", "b", "c"] + p["a", "b"] - p["b", "c"] + p["a",] - p["b",])
+    bigrams = entries.filter("n < 3").withColumn("backoff", F.lit(0.0))
+    back = {tuple(r.words): r.logp for r in ng.reverse_ngrams(bigrams.unionByName(spark.createDataFrame(
+        [(20, 2, ["b", "</s>"], -0.8, 0.0)], entries.schema))).collect()}
+    forward = p["<s>", "a"] + p["a", "b"] - 0.8
+    assert back["<s>", "b"] + back["b", "a"] + back["a", "</s>"] == pytest.approx(forward)
+
+
+def test_reversed_model_can_be_written(spark, sf001):
+    turned = lang.reverse_ngrams(spark, sf001)
+    again = ng.parse_arpa(ng.write_arpa(turned))[0]
+    assert again.count() == turned.count() >= lang.parse_arpa(spark, sf001).count()
