@@ -213,10 +213,10 @@ def ingest_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         for name, df, key in [("recordings", fixed.recordings, "reco_id"),
                               ("speakers", fixed.speakers, "spk_id"),
                               ("utterances", fixed.utterances, "utt_id")]:
-            df.orderBy(key).write.mode("overwrite").parquet(os.path.join(out_dir, name))
-        C.group_by_speaker(fixed.utterances).orderBy("spk_id").write.mode("overwrite").parquet(
+            df.orderBy(key).write.parquet(os.path.join(out_dir, name))
+        C.group_by_speaker(fixed.utterances).orderBy("spk_id").write.parquet(
             os.path.join(out_dir, "spk2utt"))
-        C.validate(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "violations"))
+        C.validate(raw).write.parquet(os.path.join(out_dir, "violations"))
     parts = []
     for name, before, after in [("recordings", raw.recordings, fixed.recordings),
                                 ("speakers", raw.speakers, fixed.speakers),
@@ -344,7 +344,7 @@ def route_by_key_lists(spark: SparkSession, tables_dir: str, out_dir: str | None
     lists = t.keyword_hits.select(F.col("kw_id").alias("job"), "utt_id")
     routed = C.route_by_lists(t.utterances, lists, "utt_id").select("job", "utt_id", "text")
     if out_dir:
-        routed.write.mode("overwrite").partitionBy("job").parquet(out_dir)
+        routed.write.partitionBy("job").parquet(out_dir)
     return routed
 
 
@@ -427,7 +427,7 @@ def split_by_speaker(spark: SparkSession, tables_dir: str, k: int = 16,
     """k shards of whole speakers, boundaries moved while that evens neighbouring sizes."""
     out = splits.split_by_speaker(_repaired_utts(spark, tables_dir), k)
     if out_dir:
-        out.write.mode("overwrite").partitionBy("shard").parquet(out_dir)
+        out.write.partitionBy("shard").parquet(out_dir)
     return out
 
 

@@ -282,9 +282,11 @@ def fetch_records_by_index(spark: SparkSession, tables_dir: str, ids: list[int]
         if ids is not None:
             packed = packed.filter(F.col("example_id").isin(ids))
         return records.unpack_records(packed)
-    if not storage.committed(spark, base):
-        records.write_records(packed, base, mode="overwrite")
-    return records.read_records(spark, base, ids)
+    path = storage.finished(spark, base)
+    if path is None:
+        path = storage.attempt(base)
+        records.write_records(packed, path)
+    return records.read_records(spark, path, ids)
 
 
 def add_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,47 +339,50 @@ def training_examples(spark: SparkSession, tables_dir: str, seed=EXPORT_SEED,
                           F.col("classes").alias("labels"), "feats")
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    return storage.committed(spark, path)
+def _priors_row(priors: DataFrame) -> DataFrame:
+    return priors.agg(F.transform(F.array_sort(F.collect_list(F.struct("class_id", "prior"))),
+                                  lambda s: s["prior"]).alias("priors")).coalesce(1)
+
+
+def _normalizer_row(norm: DataFrame) -> DataFrame:
+    """Means and variances as one list of bins per channel."""
+    def as_matrix(name):
+        flat = F.transform("_o", lambda s: s[name])
+        return F.transform(F.sequence(F.lit(0), F.lit(2)),
+                           lambda c: F.slice(flat, c * lab.FEATURE_DIM + 1, lab.FEATURE_DIM)).alias(name)
+    ordered = F.array_sort(F.collect_list(F.struct("channel", "bin", "mean", "var")))
+    return norm.agg(ordered.alias("_o")).select(as_matrix("mean"), as_matrix("var")).coalesce(1)
 
 
 def run_training_export(spark: SparkSession, tables_dir: str, out_dir: str, seed=EXPORT_SEED,
                         n_classes: int = N_CLASSES, max_bad: float = 0.05) -> dict[str, str]:
-    """The whole export job. Each stage writes one folder; a stage whose folder
-    was committed is skipped on a rerun, and ids are fixed by the seed, so a
+    """The whole export job; returns the folder of each part.
+
+    A part that an earlier run finished is kept, and ids are fixed by the seed, so a
     restarted job neither repeats nor loses examples. Rejected keys go to
     ``quarantine`` with a reason; more than ``max_bad`` unusable matrices stop the job.
     """
-    paths = {k: os.path.join(out_dir, k) for k in
-             ["quarantine", "examples", "records", "priors", "normalizer", "funnel"]}
     f, a, r = _inputs(spark, tables_dir)
-    if not _done(spark, paths["quarantine"]):
+
+    def quarantine(path: str) -> None:
         check_bad_fraction(feat_ops.quarantine(f), max_bad)
-        lab.rejected_examples(f, a).write.mode("overwrite").parquet(paths["quarantine"])
-    if not _done(spark, paths["examples"]):
-        (training_examples(spark, tables_dir, seed).drop("feats")
-         .write.mode("overwrite").parquet(paths["examples"]))
-    if not _done(spark, paths["records"]):
-        records.write_records(records.pack_records(training_examples(spark, tables_dir, seed)),
-                              paths["records"], mode="overwrite")
-    if not _done(spark, paths["priors"]):
-        priors = label_priors(spark, tables_dir, n_classes)
-        (priors.agg(F.transform(F.array_sort(F.collect_list(F.struct("class_id", "prior"))),
-                                lambda s: s["prior"]).alias("priors"))
-         .coalesce(1).write.mode("overwrite").json(paths["priors"]))
-    if not _done(spark, paths["normalizer"]):
-        norm = feature_normalizer(spark, tables_dir)
-        ordered = F.array_sort(F.collect_list(F.struct("channel", "bin", "mean", "var")))
-        dim = lab.FEATURE_DIM
-
-        def as_matrix(name):
-            flat = F.transform("_o", lambda s: s[name])
-            return F.transform(F.sequence(F.lit(0), F.lit(2)),
-                               lambda c: F.slice(flat, c * dim + 1, dim)).alias(name)
-        (norm.agg(ordered.alias("_o")).select(as_matrix("mean"), as_matrix("var"))
-         .coalesce(1).write.mode("overwrite").json(paths["normalizer"]))
-    if not _done(spark, paths["funnel"]):
-        export_funnel(spark, tables_dir).coalesce(1).write.mode("overwrite").parquet(paths["funnel"])
+        lab.rejected_examples(f, a).write.parquet(path)
+    parts = {
+        "quarantine": quarantine,
+        "examples": lambda path: training_examples(spark, tables_dir, seed).drop("feats").write.parquet(path),
+        "records": lambda path: records.write_records(
+            records.pack_records(training_examples(spark, tables_dir, seed)), path),
+        "priors": lambda path: _priors_row(label_priors(spark, tables_dir, n_classes)).write.json(path),
+        "normalizer": lambda path: _normalizer_row(feature_normalizer(spark, tables_dir)).write.json(path),
+        "funnel": lambda path: export_funnel(spark, tables_dir).coalesce(1).write.parquet(path),
+    }
+    paths = {}
+    for name, write in parts.items():
+        folder = os.path.join(out_dir, name)
+        paths[name] = storage.finished(spark, folder)
+        if paths[name] is None:
+            paths[name] = storage.attempt(folder)
+            write(paths[name])
     return paths
 
 

@@ -301,12 +301,12 @@ def prepare_lang_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
     if out_dir:
         r = _resources(spark, tables_dir)
         words = _vocab(r)
-        validate_lexicon(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "findings"))
-        words.write.mode("overwrite").parquet(os.path.join(out_dir, "words"))
-        encode_lexicon(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "lexicon_int"))
-        phones.filter(F.col("symbol").rlike("^#[0-9]+$")).write.mode("overwrite").parquet(
+        validate_lexicon(spark, tables_dir).write.parquet(os.path.join(out_dir, "findings"))
+        words.write.parquet(os.path.join(out_dir, "words"))
+        encode_lexicon(spark, tables_dir).write.parquet(os.path.join(out_dir, "lexicon_int"))
+        phones.filter(F.col("symbol").rlike("^#[0-9]+$")).write.parquet(
             os.path.join(out_dir, "disambig"))
-        spark.createDataFrame([(_oov_id(r, words),)], "oov_id int").write.mode("overwrite").parquet(
+        spark.createDataFrame([(_oov_id(r, words),)], "oov_id int").write.parquet(
             os.path.join(out_dir, "oov"))
     return phones
 

@@ -44,7 +44,7 @@ def segment_recordings(spark: SparkSession, tables_dir: str, out_dir: str | None
     tracks = _tracks(spark, tables_dir)
     named = S.segment(tracks, "named")
     if out_dir:
-        named.orderBy("utt_id").write.mode("overwrite").parquet(f"{out_dir}/segments")
+        named.orderBy("utt_id").write.parquet(f"{out_dir}/segments")
         counts = named.groupBy("reco_id").agg(F.count(F.lit(1)).alias("n_segments"))
         merged = S.segment(tracks, "merged").groupBy("reco_id").agg(F.count(F.lit(1)).alias("_m"))
         split = S.segment(tracks, "split").groupBy("reco_id").agg(F.count(F.lit(1)).alias("_s"))
@@ -53,5 +53,5 @@ def segment_recordings(spark: SparkSession, tables_dir: str, out_dir: str | None
                   .select("reco_id", F.coalesce("n_segments", F.lit(0)).alias("n_segments"),
                           (F.coalesce("_s", F.lit(0)) > F.coalesce("_m", F.lit(0))).alias("was_split"))
                   .filter((F.col("n_segments") == 0) | F.col("was_split")))
-        report.write.mode("overwrite").parquet(f"{out_dir}/warnings")
+        report.write.parquet(f"{out_dir}/warnings")
     return named

@@ -2,8 +2,8 @@
 
 Both jobs read their table as a stream of files, keep progress in a
 checkpoint folder (so a restart neither loses nor repeats rows) and write
-each micro-batch's result as a new version of a stored table; a version is
-named by its batch id, so replaying a batch rewrites the same version.
+each micro-batch's result as a new version of a stored table. A version is
+named by its batch id, so a replayed batch adds an equal copy to its own version.
 """
 
 from __future__ import annotations
@@ -29,10 +29,15 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def _latest(spark: SparkSession, path: str, before: int | None = None) -> str | None:
     """The newest committed version folder under ``path``, of those older than ``before``."""
-    done = sorted(int(d[1:]) for d in storage.list_dirs(spark, path)
-                  if d.startswith("v") and d[1:].isdigit() and storage.committed(spark, os.path.join(path, d)))
-    done = [v for v in done if before is None or v < before]
-    return os.path.join(path, f"v{done[-1]}") if done else None
+    versions = sorted((int(d[1:]) for d in storage.list_dirs(spark, path) if d.startswith("v") and d[1:].isdigit()),
+                      reverse=True)
+    found = (storage.finished(spark, os.path.join(path, f"v{v}")) for v in versions if before is None or v < before)
+    return next((path for path in found if path), None)
+
+
+def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    # A replayed batch is computed again, for the sake of the stream's own state.
+    df.write.parquet(storage.attempt(os.path.join(path, f"v{batch_id}")))
 
 
 def run_corpus_ingest(spark: SparkSession, tables_dir: str, state_dir: str) -> str:
@@ -51,15 +56,14 @@ def run_corpus_ingest(spark: SparkSession, tables_dir: str, state_dir: str) -> s
                 .agg(F.min(packed).alias("_row")).select(*[F.col("_row")[c].alias(c) for c in UTT_COLUMNS]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch rewrites its own version, so it must not read it.
+        # A replayed batch builds on the same version as before.
         prev = _latest(spark, store, before=batch_id)
         current = batch
         if prev is not None:
             stored = spark.read.parquet(prev)
             current = stored.join(batch.select("utt_id"), "utt_id", "left_anti").unionByName(batch)
-        current.write.mode("overwrite").parquet(os.path.join(store, f"v{batch_id}"))
-        (current.join(reco_keys, "reco_id", "left_anti").write.mode("overwrite")
-         .parquet(os.path.join(quarantine, f"v{batch_id}")))
+        _write_version(current, store, batch_id)
+        _write_version(current.join(reco_keys, "reco_id", "left_anti"), quarantine, batch_id)
 
     q = (smallest.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", os.path.join(state_dir, "progress"))
@@ -98,8 +102,7 @@ def run_log_issues(spark: SparkSession, tables_dir: str, state_dir: str) -> str:
                                                    F.count_if("e").cast("long").alias("errors"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.filter((F.col("warnings") > 0) | (F.col("errors") > 0))
-         .write.mode("overwrite").parquet(os.path.join(out, f"v{batch_id}")))
+        _write_version(batch.filter((F.col("warnings") > 0) | (F.col("errors") > 0)), out, batch_id)
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", os.path.join(state_dir, "progress"))
