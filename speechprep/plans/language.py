@@ -88,16 +88,24 @@ def character_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.character_profile(_pairs(spark, tables_dir))
 
 
-def pinyin_to_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mandarin syllable lexicon expanded to initial and tone-marked final phones."""
+def _pinyin(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     r = _resources(spark, tables_dir)
     lex = rs.tokens_of(r, rs.PINYIN_LEXICON).filter(F.size("tokens") >= 1).select(
         "line_no", F.get(F.col("tokens"), 0).alias("word"), F.slice("tokens", F.lit(2), F.size("tokens")).alias("syllables"))
     units = rs.tokens_of(r, rs.PINYIN_MAP).filter(F.size("tokens") >= 1).select(
         F.get(F.col("tokens"), 0).alias("unit"), F.slice("tokens", F.lit(2), F.size("tokens")).alias("phones"))
     units = units.groupBy("unit").agg(F.min("phones").alias("phones"))
-    rows, _ = tx.syllables_to_phones(lex, units)
-    return rows
+    return tx.syllables_to_phones(lex, units)
+
+
+def pinyin_to_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mandarin syllable lexicon expanded to initial and tone-marked final phones."""
+    return _pinyin(spark, tables_dir)[0]
+
+
+def unmapped_pinyin_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Syllable lexicon lines left out because a part has no phones (the error report)."""
+    return _pinyin(spark, tables_dir)[1]
 
 
 def _token_map(r: DataFrame) -> DataFrame:
@@ -190,14 +198,22 @@ def encode_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lx.encode_entries(marked, _vocab(r), _phone_table(spark, tables_dir))
 
 
-def pronunciation_probs(spark: SparkSession, tables_dir: str, max_normalize: bool = True) -> DataFrame:
-    """Add-one pronunciation probabilities from alignment counts."""
+def _pronunciations(spark: SparkSession, tables_dir: str, max_normalize: bool) -> tuple[DataFrame, DataFrame]:
     r = _resources(spark, tables_dir)
     counts = rs.tokens_of(r, rs.PRON_COUNTS).filter(F.size("tokens") >= 2).select(
         F.get(F.col("tokens"), 0).try_cast("long").alias("count"), F.get(F.col("tokens"), 1).alias("word"),
         F.slice("tokens", F.lit(3), F.size("tokens")).alias("phones"))
-    probs, _ = lx.pronunciation_probs(rs.lexicon(r), counts, max_normalize)
-    return probs
+    return lx.pronunciation_probs(rs.lexicon(r), counts, max_normalize)
+
+
+def pronunciation_probs(spark: SparkSession, tables_dir: str, max_normalize: bool = True) -> DataFrame:
+    """Add-one pronunciation probabilities from alignment counts."""
+    return _pronunciations(spark, tables_dir, max_normalize)[0]
+
+
+def unknown_pronunciations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted pronunciations that the lexicon lacks (the error report)."""
+    return _pronunciations(spark, tables_dir, True)[1]
 
 
 def _rule_rows(df: DataFrame, rule: str, file: str, item: str) -> DataFrame:
@@ -337,6 +353,11 @@ def encode_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ng.encode_ngrams(parse_arpa(spark, tables_dir), build_vocabulary(spark, tables_dir))[0]
 
 
+def dropped_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """N-grams per order that have no ids because a word is unknown (the error report)."""
+    return ng.encode_ngrams(parse_arpa(spark, tables_dir), build_vocabulary(spark, tables_dir))[1]
+
+
 def arpa_oov_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unigram words of the model missing from the word symbol table."""
     return ng.oov_unigrams(parse_arpa(spark, tables_dir), build_vocabulary(spark, tables_dir))

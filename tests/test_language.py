@@ -12,6 +12,7 @@ from speechprep.operators import lexicon as lx
 from speechprep.operators import ngram as ng
 from speechprep.operators import text as tx
 from speechprep.plans import language as lang
+from speechprep.sources import resources as rs
 
 SQL_CASES = [
     ("build_vocabulary", lang.BUILD_VOCABULARY_SQL),
@@ -187,3 +188,14 @@ def test_reversed_model_can_be_written(spark, sf001):
     turned = lang.reverse_ngrams(spark, sf001)
     again = ng.parse_arpa(ng.write_arpa(turned))[0]
     assert again.count() == turned.count() >= lang.parse_arpa(spark, sf001).count()
+
+
+def test_reports_account_for_every_row_left_out(spark, sf001):
+    lines = rs.tokens_of(spark.read.parquet(f"{sf001}/resource_lines.parquet"), rs.PINYIN_LEXICON)
+    kept, left_out = lang.pinyin_to_phones(spark, sf001), lang.unmapped_pinyin_lines(spark, sf001)
+    assert kept.count() + left_out.count() == lines.filter(F.size("tokens") > 1).count()
+    dropped = sum(r.dropped for r in lang.dropped_ngrams(spark, sf001).collect())
+    assert lang.encode_ngrams(spark, sf001).count() + dropped == lang.parse_arpa(spark, sf001).count()
+    known = lang.pronunciation_probs(spark, sf001).select("word", "phones")
+    unknown = lang.unknown_pronunciations(spark, sf001)
+    assert unknown.join(known, ["word", "phones"], "left_semi").isEmpty()
