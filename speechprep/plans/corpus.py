@@ -203,6 +203,13 @@ def validate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.validate(corpus_of(spark, tables_dir))
 
 
+def _store(c: C.Corpus, out_dir: str) -> None:
+    """Write the three tables of a corpus, each in key order."""
+    for name, df, key in [("recordings", c.recordings, "reco_id"), ("speakers", c.speakers, "spk_id"),
+                          ("utterances", c.utterances, "utt_id")]:
+        df.orderBy(key).write.parquet(os.path.join(out_dir, name))
+
+
 def ingest_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows read and written per table by the repair; with ``out_dir`` the
     repaired tables (key-sorted), speaker lists and violations are written too."""
@@ -210,10 +217,7 @@ def ingest_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     fixed = C.repair(raw)
     C.require_rows(fixed.utterances, "repaired utterance table")
     if out_dir:
-        for name, df, key in [("recordings", fixed.recordings, "reco_id"),
-                              ("speakers", fixed.speakers, "spk_id"),
-                              ("utterances", fixed.utterances, "utt_id")]:
-            df.orderBy(key).write.parquet(os.path.join(out_dir, name))
+        _store(fixed, out_dir)
         C.group_by_speaker(fixed.utterances).orderBy("spk_id").write.parquet(
             os.path.join(out_dir, "spk2utt"))
         C.validate(raw).write.parquet(os.path.join(out_dir, "violations"))
@@ -264,10 +268,14 @@ def segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.segment_stats(Tables(spark, tables_dir).utterances)
 
 
-def combine_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Union of the source corpora (one per corpus_dir), repaired, with each utterance's corpus."""
-    c = corpus_of(spark, tables_dir)
-    fixed = C.repair(c)
+def combine_corpora(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Union of the source corpora (one per corpus_dir), repaired, with each utterance's corpus.
+
+    With ``out_dir`` the combined recordings, speakers and utterances are written too.
+    """
+    fixed = repaired(spark, tables_dir)
+    if out_dir:
+        _store(fixed, out_dir)
     return fixed.utterances.join(fixed.recordings.select("reco_id", "corpus_dir"), "reco_id").select(
         "utt_id", "spk_id", "reco_id", "start", "end", "text", "corpus_dir")
 
@@ -309,11 +317,16 @@ def rebase_paths(spark: SparkSession, tables_dir: str, old: str = "audio/",
     return C.rebase(r, "audio_path", old, new).select("reco_id", "audio_path")
 
 
-def restrict_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repaired utterances of the listed (female) speakers."""
-    c = repaired(spark, tables_dir)
+def restrict_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repaired utterances of the listed (female) speakers.
+
+    With ``out_dir`` they are written too, with their speakers and recordings.
+    """
     listed = Tables(spark, tables_dir).speakers.filter(F.col("gender") == "f").select("spk_id")
-    return C.keep_keys(c.utterances, listed, "spk_id").select(
+    kept = restrict_corpus_tables(repaired(spark, tables_dir), listed)
+    if out_dir:
+        _store(kept, out_dir)
+    return kept.utterances.select(
         "utt_id", "spk_id", "reco_id", "start", "end", "text")
 
 

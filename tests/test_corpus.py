@@ -178,3 +178,10 @@ def test_quantiles_and_distinct(spark, sf001):
     exact = con.execute("SELECT count(DISTINCT t) FROM (SELECT unnest(regexp_split_to_array(trim(text), '\\s+')) t "
                         "FROM utterances WHERE text IS NOT NULL) WHERE t <> ''").fetchone()[0]
     assert abs(d["all"] - exact) <= 0.05 * exact
+
+
+def test_restricted_corpus_is_stored_whole(spark, sf001, tmp_path):
+    kept = corpus.restrict_corpus(spark, sf001, str(tmp_path / "c")).collect()
+    for name, key in [("recordings", "reco_id"), ("speakers", "spk_id"), ("utterances", "utt_id")]:
+        stored = [r[key] for r in spark.read.parquet(str(tmp_path / "c" / name)).collect()]
+        assert len(stored) == len(set(stored)) and set(stored) == {r[key] for r in kept}
