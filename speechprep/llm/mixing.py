@@ -1,9 +1,10 @@
 """Sample a corpus so that sources, languages and topics meet target shares of the tokens.
 
 Iterative proportional fitting rakes the token weights of all (source, language, topic)
-cells until each of the three marginals fits its target. The ratio of a cell's raked
-weight to its tokens is the probability, up to one common factor, with which its
-documents are kept.
+cells until each of the three marginals fits its target. No cell can keep more than it
+has, so others of the same source, language and topic make up for full ones. The ratio
+of a cell's raked weight to its tokens is, up to one common factor, the probability with
+which its documents are kept.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from speechprep.llm.shingles import read_table, words
 
 DIMENSIONS = ("source", "lang", "topic")
 TEMPERATURE = 0.7                # target share of a value: its share of tokens to this power
-WHOLE = 0.1                      # share of tokens, in the scarcest cells, that is kept whole
 TOLERANCE = 0.001                # largest relative error of a marginal
 SWEEPS, MAX_ROUNDS = 4, 10       # rakes of all marginals per job; jobs at most
 
@@ -97,47 +97,69 @@ def with_topics(docs: DataFrame, topics: Topics) -> DataFrame:
                          {"topic": "int", "tokens": "bigint"}, assign)
 
 
-def rake(cells: DataFrame) -> DataFrame:
-    """Fit ``weight`` to the targets of all marginals; weights sum to the number of tokens.
+def _fit(cells: DataFrame, dimension: str, size: float) -> DataFrame:
+    """Scale ``weight`` per value of ``dimension`` until its cells keep the value's target.
+
+    A cell keeps its weight, but at most its tokens. With the cells that fill up first
+    taken as full, the others have to share the rest; the largest scale that any number
+    of full cells asks for is the right one.
+    """
+    value = Window.partitionBy(dimension)
+    open_cells = value.orderBy(F.desc(F.col("tokens") / F.col("weight"))).rowsBetween(Window.unboundedPreceding, 0)
+    full = F.sum("tokens").over(value) - F.sum("tokens").over(open_cells)
+    scale = (F.col(f"target_{dimension}") * size - full) / F.sum("weight").over(open_cells)
+    return (cells.withColumn("scale", scale)
+            .withColumn("weight", F.col("weight") * F.max("scale").over(value)).drop("scale"))
+
+
+def rake(cells: DataFrame, size: float) -> tuple[DataFrame, float]:
+    """Fit ``weight`` so that the tokens kept meet the targets of all marginals.
 
     ``cells``: the columns of DIMENSIONS, tokens, and target_<dimension> with the wanted
-    share of the cell's value in that dimension.
+    share of the cell's value in that dimension. A cell keeps the smaller of weight and
+    tokens, and others of its values make up for it. Where too few tokens are left for
+    that, ``size``, the number of tokens to keep, shrinks; the one reached is returned too.
     """
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for _ in range(MAX_ROUNDS):
+    fitted, before = cells.withColumn("weight", F.col("tokens").cast("double")), 0.0
+    for last in [False] * (MAX_ROUNDS - 1) + [True]:
         for _ in range(SWEEPS):
             for d in DIMENSIONS:
-                fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"target_{d}") * F.col("total")
-                                           / F.sum("weight").over(Window.partitionBy(d)))
+                fitted = _fit(fitted, d, size)
         fitted = materialize(fitted)
-        errors = []
-        for d in DIMENSIONS[:-1]:                # the last one has just been fitted
-            errors.append(fitted.groupBy(d).agg(F.max(F.col(f"target_{d}") * F.col("total")).alias("t"),
-                                                F.sum("weight").alias("w"))
-                          .agg(F.max(F.abs(F.col("w") / F.col("t") - 1))).first()[0] or 0.0)
-        if max(errors) <= TOLERANCE:
+        met = []
+        for d in DIMENSIONS:
+            share = F.sum(F.least("weight", "tokens")) / F.max(F.col(f"target_{d}") * size)
+            met.append(fitted.groupBy(d).agg(share.alias("met")).agg(F.min("met"), F.max("met")).first())
+        least, most = min(m[0] or 1.0 for m in met), max(m[1] or 1.0 for m in met)
+        if last or max(1 - least, most - 1) <= TOLERANCE:
             break
-    return fitted
+        if least > before + TOLERANCE:           # else a smaller mixture wouldn't fit better
+            size *= least
+        before = max(before, least)
+    return fitted, size
 
 
 def mixing_plan(marked: DataFrame) -> DataFrame:
     """Raked weight and keeping probability of every cell of ``marked`` documents.
 
-    The scarcest cells that hold WHOLE of all tokens are kept whole, and the others in
-    proportion to them.
+    As many tokens are kept as the targets allow: the value that is scarcest for its
+    target is kept whole. Weights sum to the number of tokens.
     """
     cells = materialize(marked.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    totals = {d: cells.groupBy(d).agg(F.sum("tokens").alias("t"))
-              .agg(F.sum(F.pow("t", F.lit(TEMPERATURE)))).first()[0] or 1.0 for d in DIMENSIONS}
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    aimed = cells.withColumn("total", F.lit(float(total)))
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
+    aimed, size = cells, total
     for d in DIMENSIONS:
-        own = F.sum("tokens").over(Window.partitionBy(d))
-        aimed = aimed.withColumn(f"target_{d}", F.pow(own, F.lit(TEMPERATURE)) / totals[d])
-    raked = rake(materialize(aimed)).withColumn("ratio", F.col("weight") / F.col("tokens"))
-    whole = raked.agg(F.percentile("ratio", F.lit(1 - WHOLE), F.col("tokens"))).first()[0] or 1.0
-    return raked.select(*DIMENSIONS, "weight", "ratio",
-                        F.least(F.lit(1.0), F.col("ratio") / whole).alias("probability"))
+        own = cells.groupBy(d).agg(F.sum("tokens").alias("t"))
+        powers, scarcest = own.agg(F.sum(F.pow("t", F.lit(TEMPERATURE))),
+                                   F.min(F.pow("t", F.lit(1 - TEMPERATURE)))).first()
+        size = min(size, (powers or 0.0) * (scarcest or 0.0))
+        aimed = aimed.withColumn(f"target_{d}", F.pow(F.sum("tokens").over(Window.partitionBy(d)),
+                                                      F.lit(TEMPERATURE)) / (powers or 1.0))
+    raked, size = rake(materialize(aimed), size)
+    probability = F.least(F.lit(1.0), F.col("weight") / F.col("tokens"))
+    ratio = probability * (total / (size or 1.0))
+    return raked.select(*DIMENSIONS, (ratio * F.col("tokens")).alias("weight"), ratio.alias("ratio"),
+                        probability.alias("probability"))
 
 
 def sample_by_plan(marked: DataFrame, plan: DataFrame) -> DataFrame:

@@ -110,6 +110,20 @@ def test_mixture_meets_its_targets(spark, sf001):
     assert kept == pytest.approx(sum(r.tokens * r.probability for r in rows), rel=0.1)
 
 
+def test_kept_tokens_meet_the_targets_of_scarce_values(spark):
+    sources, langs = {"a": 60, "b": 30, "c": 2, "d": 1}, {"en": 80, "de": 15, "es": 1}
+    cells = [(s, x, t, 1000 * n * m * (1 + t)) for s, n in sources.items() for x, m in langs.items() for t in (0, 1)]
+    marked = spark.createDataFrame(cells, "source string, lang string, topic int, tokens bigint")
+    plan = {(r.source, r.lang, r.topic): r.probability for r in mixing.mixing_plan(marked).collect()}
+    assert len(plan) == len(cells) and 0 < min(plan.values()) and max(plan.values()) <= 1
+    kept = sum(c[3] * plan[c[:3]] for c in cells)
+    for d in range(3):
+        own = {v: sum(c[3] for c in cells if c[d] == v) ** mixing.TEMPERATURE for v in {c[d] for c in cells}}
+        for value, power in own.items():
+            share = sum(c[3] * plan[c[:3]] for c in cells if c[d] == value) / kept
+            assert share == pytest.approx(power / sum(own.values()), rel=0.01)
+
+
 def test_mixture_of_odd_rows(spark):
     docs = documents(spark, odd_texts())
     assert mixing.mix_documents(docs).count() == 9
