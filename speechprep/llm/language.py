@@ -28,6 +28,8 @@ MAX_LANGUAGES = 64
 PIECE = 1 << 20                  # bytes of text looked up at once
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 UNKNOWN = "und"
+KNOWN_SHARE = 0.05               # of a text's n-grams, that its language must know
+SHORT_TEXT = 16                  # n-grams; shorter texts are not held to that share
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -118,17 +120,20 @@ def learn_languages(docs: DataFrame) -> LanguageFilters:
 def detect_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Every column of ``docs`` plus lang_pred and score (0 to 1: its share of the counts).
 
-    Texts that are null or hold no letter get ``und`` and score 0. A text too short for
-    any known n-gram gets the most frequent language, with score 0.
+    Texts that are null or hold no letter get ``und`` and score 0, and so do those of
+    SHORT_TEXT n-grams or more of which no language knows KNOWN_SHARE. A text too short
+    for any known n-gram gets the most frequent language, with score 0.
     """
     def detect(text: pa.Array, letters: pa.Array) -> list[np.ndarray]:
         lettered = letters.to_numpy(zero_copy_only=False).astype(bool)
         if not filters.languages:
             return [np.full(len(text), UNKNOWN, object), np.zeros(len(text))]
-        counts = filters.counts(*flat_bytes(text))
+        data, offsets = flat_bytes(text)
+        counts, n = filters.counts(data, offsets), np.diff(offsets) - GRAM_BYTES + 1
+        some = lettered & ((n < SHORT_TEXT) | (counts.max(1) >= KNOWN_SHARE * n))
         best = np.array(filters.languages, object)[counts.argmax(1)]
         score = counts.max(1) / np.maximum(counts.sum(1), 1)
-        return [np.where(lettered, best, UNKNOWN), np.where(lettered, score, 0.0)]
+        return [np.where(some, best, UNKNOWN), np.where(some, score, 0.0)]
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return with_computed(docs, [F.lower("text"), letters],
@@ -145,10 +150,14 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are in some language: their text holds letters.
+    """The rows of ``docs`` that are in some language; a missing lang is filled in.
 
-    The filters learn from the same documents' lang column.
+    The filters learn from the same documents' lang column. Where it is null throughout,
+    every text with letters stays as it is.
     """
-    marks = detect_language(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), "text"),
-                            learn_languages(docs))
-    return marks.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
+    filters = learn_languages(docs)
+    if not filters.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    marks = detect_language(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), "text"), filters)
+    return marks.filter(F.col("lang_pred") != UNKNOWN).select(*[
+        F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])

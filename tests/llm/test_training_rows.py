@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 from corpus_rows import documents, odd_texts, prose
+from pyspark.sql import functions as F
 
 from speechprep.llm import chat, language, mixing, packing, secret_findings, toxicity, url_filter
 from speechprep.llm.shingles import read_table
@@ -31,6 +32,23 @@ def test_languages_of_odd_texts(spark):
     assert language.drop_unidentified(docs.filter("false")).count() == 0
 
 
+def test_predictions_decide_which_texts_stay(spark, sf001):
+    docs = read_table(spark, sf001, "documents").select("doc_id", "text", "lang")
+    clean = docs.filter("length(text) > 500").limit(200).select(
+        F.col("doc_id") + 10**9, F.substring("text", 1, 25), F.lit(None).cast("string"))
+    # Made-up keys and a sentence in a language without labels.
+    rng = random.Random(4)
+    strange = ["".join(rng.choices("bcdfghjklmnpqrstvwxz0123456789", k=300)) for _ in range(20)]
+    strange.append("все люди рождаются свободными и равными в своем достоинстве и правах")
+    added = spark.createDataFrame([(2 * 10**9 + i, t, "en" if i % 2 else None) for i, t in enumerate(strange)],
+                                  docs.schema)
+    kept = language.drop_unidentified(docs.union(clean).union(added)).filter(F.col("doc_id") >= 10**9).collect()
+    assert len(kept) == 200 and max(r.doc_id for r in kept) < 2 * 10**9
+    truth = {r.doc_id + 10**9: r.lang for r in docs.collect()}
+    assert np.mean([r.lang == truth[r.doc_id] for r in kept]) > 0.9
+    assert language.drop_unidentified(clean.toDF(*docs.columns)).count() == 200
+
+
 def test_false_positives_are_taken_off():
     grams = np.arange(1000, dtype=np.uint64) * np.uint64(7919)
     filters = language.LanguageFilters.build(["a", "b"], grams, np.zeros(1000, np.int64))
