@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from speechprep.llm.shingles import read_table
 
 TURNS_PER_EXAMPLE = 64
+CONTEXT_TURNS = 16               # turn numbers before a stretch that its examples repeat
 
 
 def _message(turn: Column, view: Column) -> Column:
@@ -21,7 +22,7 @@ def _message(turn: Column, view: Column) -> Column:
             .when(turn["speaker"] == view, "<|assistant|>\n")
             .otherwise(F.concat(F.lit("<|user:"), turn["speaker"], F.lit("|>\n"))))
     return F.struct(head.alias("head"), F.concat(turn["text"], F.lit("<|end|>\n")).alias("body"),
-                    (turn["speaker"] == view).alias("learn"))
+                    ((turn["speaker"] == view) & ~turn["repeated"]).alias("learn"))
 
 
 def rotate_perspectives(turns: DataFrame, turns_per_example: int = TURNS_PER_EXAMPLE) -> DataFrame:
@@ -29,7 +30,9 @@ def rotate_perspectives(turns: DataFrame, turns_per_example: int = TURNS_PER_EXA
 
     ``turns``: conv_id, turn, role (the speaker's name) and text. A dialogue is cut
     into stretches of ``turns_per_example`` turn numbers, so one example stays bounded
-    however long the dialogue is. Returns conv_id, part, speaker, text, mask and
+    however long the dialogue is. Every later stretch begins with all earlier system
+    turns and the other turns of the CONTEXT_TURNS numbers before it (at most a whole
+    stretch); these are context and not learned again. Returns conv_id, part, speaker, text, mask and
     n_learned. mask lists [start, end) code-point offsets of the speaker's own words
     with their closing mark. Repeated rows count once. Turns without a role belong to
     a speaker named ``unknown``, a missing text is empty, and turns without a number
@@ -38,11 +41,18 @@ def rotate_perspectives(turns: DataFrame, turns_per_example: int = TURNS_PER_EXA
     known = turns.select(
         "conv_id", F.floor(F.col("turn") / turns_per_example).alias("part"), F.struct(
             "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"),
-            F.coalesce("text", F.lit("")).alias("text")).alias("message")).distinct()
-    parts = known.groupBy("conv_id", "part").agg(
+            F.coalesce("text", F.lit("")).alias("text"), F.lit(False).alias("repeated")).alias("message")).distinct()
+    system = F.col("message.speaker") == "system"
+    again = F.col("message").withField("repeated", F.lit(True)).alias("message")
+    stretches = known.select("conv_id", "part").distinct()
+    opening = known.filter(system).withColumnRenamed("part", "from").join(stretches, "conv_id").filter(
+        F.col("part") > F.col("from")).select("conv_id", "part", again)
+    near = (F.col("part") + 1) * turns_per_example - F.col("message.turn") <= min(CONTEXT_TURNS, turns_per_example)
+    before = known.filter(~system & near).select("conv_id", (F.col("part") + 1).alias("part"), again)
+    parts = known.union(opening).union(before).groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list("message")).alias("messages"))
     speakers = F.array_distinct(F.transform(
-        F.filter("messages", lambda m: m["speaker"] != "system"), lambda m: m["speaker"]))
+        F.filter("messages", lambda m: (m["speaker"] != "system") & ~m["repeated"]), lambda m: m["speaker"]))
     views = parts.select("*", F.explode(speakers).alias("speaker")).select(
         "conv_id", "part", "speaker",
         F.transform("messages", lambda m: _message(m, F.col("speaker"))).alias("parts"))

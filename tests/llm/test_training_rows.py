@@ -163,6 +163,21 @@ def test_views_of_a_dialogue(spark):
     assert [bob.text[a:b] for a, b in bob["mask"]] == ["Yes?<|end|>\n"] and bob.n_learned == 12
 
 
+def test_later_stretches_repeat_their_context(spark):
+    # An invented dialogue of 150 numbered turns.
+    turns = [(1, 0, "system", "Be brief."), *[(1, i, ("ann", "bob")[i % 2], f"t{i}") for i in range(1, 150)]]
+    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
+    views = {(r.part, r.speaker): r for r in rows.collect()}
+    assert len(views) == 6
+    for (part, speaker), r in views.items():
+        own = range(max(1, 64 * part), min(150, 64 * part + 64))
+        seen = range(max(1, 64 * part - chat.CONTEXT_TURNS), own.stop)
+        assert r.text.startswith("<|system|>\nBe brief.<|end|>\n") and r.text.count("<|system|>") == 1
+        assert [m.split("\n")[1] for m in r.text.split("<|end|>\n")[1:-1]] == [f"t{i}" for i in seen]
+        assert [r.text[a:b] for a, b in r["mask"]] == [
+            f"t{i}<|end|>\n" for i in own if ("ann", "bob")[i % 2] == speaker]
+
+
 def test_url_rules_and_list(spark):
     cases = {"http://a.net/x": ("a.net", "/x", "net/", "block"), "http://a.net": ("a.net", "", None, "allow"),
              "https://EXAMPLE.net/en/1?q#f": ("example.net", "/en/1", "example.net/en/", "allow"),
