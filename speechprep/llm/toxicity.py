@@ -3,8 +3,8 @@
 Texts are folded first: lower case, look-alike letters and digits that stand for letters
 become the plain letter, and everything between words becomes one space. The lexicon
 holds beginnings of words with their weight of evidence, learned from labelled
-documents. Phrases that clean documents use more than toxic ones are exceptions and
-count nothing. Weights are summed, also per length of the text, and a logistic curve
+documents. Phrases that a larger share of clean than of toxic documents uses are
+exceptions and count nothing. Weights are summed, also per length of the text, and a logistic curve
 turns both into a score.
 """
 
@@ -145,7 +145,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Iterable[str]
     phrases = _tally(rows, lambda text: {p for word, phrase, _ in lexicon.matches(text)
                                          for p in (word, phrase)})
     lexicon.exceptions = frozenset(exceptions) | {
-        r["key"] for r in phrases.filter("clean >= 2 and clean > toxic").collect()}
+        r["key"] for r in phrases.filter(
+            (F.col("clean") >= 2) & (F.col("clean") * n_toxic > F.col("toxic") * n_clean)).collect()}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -72,6 +72,15 @@ def test_disguised_words_and_exceptions():
         assert lexicon.score(text) < 0.1
 
 
+def test_rare_toxic_labels_keep_their_words(spark):
+    # An invented word stands for an insult: in 24 of 40 toxic and 30 of 2,000 clean documents.
+    texts = [prose(i, 12) + (" snark" if i < 24 or 40 <= i < 70 else "") for i in range(2040)]
+    labels = spark.createDataFrame([(i + 1, int(i < 40)) for i in range(2040)], "doc_id bigint, toxic int")
+    lexicon = toxicity.learn_lexicon(documents(spark, texts), labels)
+    assert "snark" not in lexicon.exceptions
+    assert lexicon.features("you snark")[0] > 1 and lexicon.score("you snark") > lexicon.score("you") * 5
+
+
 def test_toxicity_without_labels(spark):
     docs = documents(spark, odd_texts())
     none = spark.createDataFrame([(1, None), (None, 1)], "doc_id bigint, toxic int")
