@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from speechprep.llm.batches import bounded_sample, flat_bytes, fold, with_computed
+from speechprep.llm.batches import SAMPLE_SCALE, flat_bytes, fold, with_computed
 from speechprep.llm.shingles import read_table
 
 GRAM_BYTES = 5
@@ -24,6 +24,8 @@ HASHES = 3
 CELLS_PER_GRAM = 12
 PROFILE_GRAMS = 20_000           # most frequent n-grams kept per language
 SAMPLE_DOCS = 20_000             # labelled documents that the profiles are learned from
+LANGUAGE_DOCS = 4_000            # of each language at least so many, or all it has
+FEW_DOCS = 20                    # languages with fewer documents also keep n-grams used once
 MAX_LANGUAGES = 64
 PIECE = 1 << 20                  # bytes of text looked up at once
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -81,11 +83,21 @@ class LanguageFilters:
 def learn_languages(docs: DataFrame) -> LanguageFilters:
     """Filters from ``docs`` (doc_id, text, lang); rows without text or lang are ignored.
 
-    The profiles come from a sample of SAMPLE_DOCS documents. An n-gram belongs to each
+    The profiles come from a sample of SAMPLE_DOCS documents, with more of the languages
+    that would have fewer than LANGUAGE_DOCS in it. An n-gram belongs to each
     language that uses it at least half as often as the language that uses it most.
     """
     known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sample = bounded_sample(known, SAMPLE_DOCS, "doc_id").select("lang", F.lower("text").alias("text"))
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+             .limit(MAX_LANGUAGES + 1).collect()}
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages don't fit into one bit mask")
+    below = F.lit(0)
+    for lang, n in sizes.items():
+        share = min(1.0, max(SAMPLE_DOCS / sum(sizes.values()), LANGUAGE_DOCS / n))
+        below = F.when(F.col("lang") == lang, int(share * SAMPLE_SCALE)).otherwise(below)
+    sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_SCALE)) < below).select(
+        "lang", F.lower("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,19 +113,16 @@ def learn_languages(docs: DataFrame) -> LanguageFilters:
                          pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
 
     used = (sample.mapInArrow(count, "lang string, gram bigint, n bigint")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")).filter("n > 1")
+            .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+            .filter((F.col("n") > 1) | F.col("lang").isin([x for x, n in sizes.items() if n < FEW_DOCS]))
             .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
-            .withColumn("most", F.max("share").over(Window.partitionBy("gram")))
-            .filter(F.col("share") * 2 >= F.col("most"))
+            .withColumn("most", F.max(F.when(F.col("n") > 1, F.col("share"))).over(Window.partitionBy("gram")))
+            .filter(F.col("most").isNull() | (F.col("share") * 2 >= F.col("most")))
             .withColumn("place", F.row_number().over(
                 Window.partitionBy("lang").orderBy(F.desc("share"), "gram")))
             .filter(F.col("place") <= PROFILE_GRAMS).select("lang", "gram").toPandas())
-    languages = [r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-                 .limit(MAX_LANGUAGES + 1).collect()]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages don't fit into one bit mask")
-    place = {lang: i for i, lang in enumerate(languages)}
-    return LanguageFilters.build(languages, used["gram"].to_numpy(np.int64).view(np.uint64),
+    place = {lang: i for i, lang in enumerate(sizes)}
+    return LanguageFilters.build(list(sizes), used["gram"].to_numpy(np.int64).view(np.uint64),
                                  used["lang"].map(place).to_numpy(np.int64))
 
 

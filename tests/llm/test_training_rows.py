@@ -49,6 +49,16 @@ def test_predictions_decide_which_texts_stay(spark, sf001):
     assert language.drop_unidentified(clean.toDF(*docs.columns)).count() == 200
 
 
+def test_rare_languages_are_learned_from_all_their_documents(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCS", 20)
+    monkeypatch.setattr(language, "LANGUAGE_DOCS", 10)
+    rare = str.maketrans("abcdefghij", "qrstuvwxyz")
+    rows = [(i, prose(i).translate(rare) if i < 5 else prose(i), "qq" if i < 5 else "en") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language.detect_language(docs.filter("doc_id < 5"), language.learn_languages(docs)).collect()
+    assert [r.lang_pred for r in found] == ["qq"] * 5
+
+
 def test_false_positives_are_taken_off():
     grams = np.arange(1000, dtype=np.uint64) * np.uint64(7919)
     filters = language.LanguageFilters.build(["a", "b"], grams, np.zeros(1000, np.int64))
