@@ -9,6 +9,7 @@ which its documents are kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,10 @@ SWEEPS, MAX_ROUNDS = 4, 10       # rakes of all marginals per job; jobs at most
 
 TOPICS = 8
 BUCKETS = 512                    # hashed words of a document's profile
-SAMPLE_DOCS = 4_000              # documents that the topics are learned from
+SAMPLE_DOCS = 4_000              # documents that the first topic centres come from
+PASSES = 5                       # over all documents, at most, to move the centres
+SETTLED = 0.01                   # largest change of a centre's elements that ends them
+FIXED_POINT = 1 << 24            # sums of profiles are whole numbers of this fraction
 
 
 def _profiles(buckets: pa.Array) -> np.ndarray:
@@ -40,7 +44,7 @@ def _profiles(buckets: pa.Array) -> np.ndarray:
 
 
 def _buckets(text: Column) -> Column:
-    return F.transform(words(text), lambda w: F.pmod(F.hash(w), F.lit(BUCKETS)).cast("int"))
+    return F.transform(words(text), lambda w: F.pmod(F.hash(w), F.lit(BUCKETS)).cast("smallint"))
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -62,28 +66,77 @@ class Topics:
         return _unit(_profiles(buckets)) - np.array([self.averages.get(x, none) for x in langs.to_pylist()])
 
 
-def learn_topics(docs: DataFrame) -> Topics:
-    """Topics from a sample of documents, by spherical k-means."""
-    sample = bounded_sample(docs.filter(F.length("text") > 0), SAMPLE_DOCS, "doc_id")
-    found = sample.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"),
-                          _buckets(F.col("text")).alias("b")).toArrow().sort_by("doc_id").combine_chunks()
-    if not len(found):
-        return Topics({}, np.zeros((1, BUCKETS)))
-    buckets, langs = (found.column(c).combine_chunks() for c in ("b", "lang"))
-    profiles, names = _unit(_profiles(buckets)), np.array(langs.to_pylist(), object)
-    topics = Topics({lang: profiles[names == lang].mean(0) for lang in set(names.tolist())}, np.zeros(0))
-    x = topics.differences(buckets, langs)
+def _profiled(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, lang and the hashed words of ``docs``, stored so that they are found only once."""
+    return materialize(docs.select(*columns, "lang", _buckets(F.col("text")).alias("buckets")))
+
+
+def _totals(profiled: DataFrame, vectors: Callable[[pa.Array, pa.Array], tuple[np.ndarray, np.ndarray]]
+            ) -> dict[str, np.ndarray]:
+    """Per key, the sum of all documents' vectors, and their number as its last element.
+
+    ``vectors`` returns keys and vectors of some documents. Whole numbers are added, so
+    the sums do not depend on the order.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                keys, x = vectors(*batch.slice(at, 512).columns)
+                x = np.rint(np.column_stack([x, np.ones(len(x))]) * FIXED_POINT).astype(np.int64)
+                for key in set(keys.tolist()):
+                    sums[key] = sums.get(key, 0) + x[keys == key].sum(0)
+        for key, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([str(key)] * len(total)), pa.array(range(len(total)), pa.int32()),
+                                              pa.array(total)], ["key", "place", "total"])
+
+    rows = (profiled.filter(F.size("buckets") > 0).select("buckets", F.coalesce("lang", F.lit("")))
+            .mapInArrow(add, "key string, place int, total bigint").groupBy("key", "place")
+            .agg(F.sum("total").alias("total")).toArrow().to_pydict())
+    found: dict[str, np.ndarray] = {}
+    for key, place, total in zip(rows["key"], rows["place"], rows["total"], strict=True):
+        found.setdefault(key, np.zeros(BUCKETS + 1))[place] = total / FIXED_POINT
+    return found
+
+
+def _topics_of(profiled: DataFrame) -> Topics:
+    averages = {lang: total[:-1] / total[-1] for lang, total in _totals(
+        profiled, lambda buckets, langs: (np.array(langs.to_pylist(), object), _unit(_profiles(buckets)))).items()}
+    topics = Topics(averages, np.zeros((1, BUCKETS)))
+    first = bounded_sample(profiled.filter(F.size("buckets") > 0), SAMPLE_DOCS, "doc_id").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "buckets").toArrow().sort_by("doc_id").combine_chunks()
+    if not len(first):
+        return topics
+    x = topics.differences(*(first.column(c).combine_chunks() for c in ("buckets", "lang")))
     centres = x[np.linspace(0, len(x) - 1, TOPICS).astype(int)]
     for _ in range(20):
         nearest = (x @ _unit(centres).T).argmax(1)
         centres = np.array([x[nearest == k].sum(0) if (nearest == k).any() else centres[k]
                             for k in range(TOPICS)])
     topics.centres = _unit(centres)
+
+    def nearest_centre(buckets: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        x = topics.differences(buckets, langs)
+        return (x @ topics.centres.T).argmax(1), x
+
+    for _ in range(PASSES):
+        moved = _totals(profiled, nearest_centre)
+        centres = _unit(np.array([moved[str(k)][:-1] if str(k) in moved else topics.centres[k]
+                                  for k in range(TOPICS)]))
+        step = np.abs(centres - topics.centres).max()
+        topics.centres = centres
+        if step < SETTLED:
+            break
     return topics
 
 
-def with_topics(docs: DataFrame, topics: Topics) -> DataFrame:
-    """``docs`` plus topic and tokens (words, at least 1)."""
+def learn_topics(docs: DataFrame) -> Topics:
+    """Topics by spherical k-means over all documents, begun on a sample of them."""
+    return _topics_of(_profiled(docs, "doc_id"))
+
+
+def with_topics(docs: DataFrame, topics: Topics, buckets: Column | None = None) -> DataFrame:
+    """``docs`` plus topic and tokens (words, at least 1), from the text or its hashed words."""
     def assign(buckets: pa.Array, langs: pa.Array) -> list[np.ndarray]:
         near, size = [], []
         for at in range(0, len(buckets), 512):
@@ -93,7 +146,8 @@ def with_topics(docs: DataFrame, topics: Topics) -> DataFrame:
                 pa.compute.list_value_length(buckets.slice(at, 512)), 0).to_numpy()))
         return [np.concatenate([np.zeros(0), *near]).astype(np.int32),
                 np.concatenate([np.zeros(0), *size]).astype(np.int64)]
-    return with_computed(docs, [_buckets(F.col("text")), F.coalesce("lang", F.lit(""))],
+    return with_computed(docs, [_buckets(F.col("text")) if buckets is None else buckets,
+                                F.coalesce("lang", F.lit(""))],
                          {"topic": "int", "tokens": "bigint"}, assign)
 
 
@@ -175,15 +229,16 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
     A null source or language is a value of its own. A null or empty text counts as one token.
     """
-    marked = materialize(with_topics(docs.select("doc_id", "source", "lang", "text"), learn_topics(docs))
-                         .drop("text"))
+    profiled = _profiled(docs, "doc_id", "source")
+    marked = materialize(with_topics(profiled, _topics_of(profiled), F.col("buckets")).drop("buckets"))
     return sample_by_plan(marked, mixing_plan(marked))
 
 
 def sample_mixture(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the mixture keeps."""
-    topics = learn_topics(docs)
-    plan = mixing_plan(with_topics(docs.select("source", "lang", "text"), topics).drop("text"))
+    profiled = _profiled(docs, "doc_id", "source")
+    topics = _topics_of(profiled)
+    plan = mixing_plan(with_topics(profiled, topics, F.col("buckets")).drop("buckets"))
     marked = with_topics(docs.select("doc_id", "source", "lang", "text", F.struct(
         *[f"`{c}`" for c in docs.columns]).alias("row")), topics)
     return sample_by_plan(marked, plan).filter("kept").select("row.*")

@@ -147,6 +147,14 @@ def test_mixture_meets_its_targets(spark, sf001):
     assert kept == pytest.approx(sum(r.tokens * r.probability for r in rows), rel=0.1)
 
 
+def test_topics_come_from_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SAMPLE_DOCS", 20)
+    rows = [(i, prose(i), "qq" if i == 7 else "en") for i in range(400)]
+    topics = mixing.learn_topics(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert set(topics.averages) == {"en", "qq"}
+    assert np.linalg.norm(topics.averages["qq"]) == pytest.approx(1, abs=1e-4)
+
+
 def test_kept_tokens_meet_the_targets_of_scarce_values(spark):
     sources, langs = {"a": 60, "b": 30, "c": 2, "d": 1}, {"en": 80, "de": 15, "es": 1}
     cells = [(s, x, t, 1000 * n * m * (1 + t)) for s, n in sources.items() for x, m in langs.items() for t in (0, 1)]
