@@ -137,7 +137,7 @@ class Encoder:
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids with the end mark, and the bytes [start, end) of ``text`` behind each."""
         normal, starts, ends = self.normalize(text)
-        ids = np.array(self.pieces.encode(normal), np.int32)
+        ids = self.pieces.encode_as_numpy(normal)
         last = np.cumsum(self.sizes[ids])
         size = np.int32(len(text.encode()))
         return (np.append(ids, np.int32(self.pieces.eos_id())),
@@ -194,7 +194,9 @@ def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=stored)
 
         def change(part: pa.RecordBatch) -> pa.RecordBatch:
-            texts = [None if ids is None else pieces.decode(ids) for ids in part.column("token_ids").to_pylist()]
+            # As arrays: Python lists of all ids would take most of the time.
+            texts = [None if ids is None else pieces.decode(ids)
+                     for ids in part.column("token_ids").to_numpy(zero_copy_only=False)]
             return pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                               ["doc_id", "token_ids", "text"])
         return _sliced(batches, "token_ids", change)
