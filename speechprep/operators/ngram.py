@@ -168,12 +168,13 @@ def reverse_ngrams(entries: DataFrame) -> DataFrame:
 
 
 def unigram_model(texts: DataFrame, text: str = "text") -> DataFrame:
-    """cost(w) = -ln(count / (tokens + lines)); the sentence end counts once per line."""
+    """cost(w) = -ln(count / (tokens + lines)); ``</s>`` counts once per line, also where texts hold it as a token."""
     lines = texts.select(whitespace_tokens(F.coalesce(F.col(text), F.lit(""))).alias("_t"))
-    words = lines.select(F.explode("_t").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    words = lines.select(F.explode("_t").alias("word")).filter(F.col("word") != "</s>").groupBy("word").agg(
+        F.count(F.lit(1)).alias("count"))
     totals = lines.agg(F.count(F.lit(1)).alias("_l"), F.sum(F.size("_t")).alias("_n"))
     end = totals.select(F.lit("</s>").alias("word"), F.col("_l").alias("count"))
-    allw = words.unionByName(end).groupBy("word").agg(F.sum("count").alias("count"))
+    allw = words.unionByName(end)
     total = totals.select((F.col("_l") + F.coalesce(F.col("_n"), F.lit(0))).alias("_tot"))
     denom = total.first()["_tot"]
     return allw.select("word", F.col("count").cast("long"),

@@ -475,20 +475,21 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 
 def _matrices_by_speaker(t: Tables) -> DataFrame:
-    """Key, fingerprint and speaker of every usable matrix whose speaker is known."""
+    """Key, frame count, fingerprint and speaker of every usable matrix whose speaker is known."""
     summary = lab.feature_summary(t.features).filter(
         (~F.col("all_null")) & (~F.col("has_nan")) & F.col("n_frames").isNotNull())
     spk = t.utterances.groupBy("utt_id").agg(F.min("spk_id").alias("spk_id")).withColumnRenamed(
         "utt_id", "_base")
     return (summary.withColumn("_base", base_utterance("utt_id")).join(spk, "_base")
             .withColumn("spk_key", F.concat(variant_prefix("utt_id"), F.col("spk_id")))
-            .select("utt_id", "fp", "copies", "spk_key"))
+            .select("utt_id", "n_frames", "fp", "copies", "spk_key"))
 
 
 def speaker_cmvn_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per speaker-variant frame counts and per-bin sums and squares of static features."""
     t = Tables(spark, tables_dir)
-    m = feat_ops.moments(t.features, _matrices_by_speaker(t), with_deltas=False, by="spk_key")
+    keys = _matrices_by_speaker(t).filter(F.col("n_frames") > 0)
+    m = feat_ops.moments(t.features, keys, with_deltas=False, by="spk_key")
     return m.select("spk_key", "bin", "n", "sum", "sumsq")
 
 
@@ -499,4 +500,6 @@ def append_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("bin", (F.col("sum") / F.col("n")).cast("float").alias("mean")))),
         lambda b: b["mean"]).alias("vector"))
     mats = lab.chosen_matrices(t.features, _matrices_by_speaker(t)).select("utt_id", "feats", "spk_key")
-    return feat_ops.append_vectors(mats.join(means, "spk_key"), lab.FEATURE_DIM).select("utt_id", "feats")
+    # A matrix without frames needs no vector, and its speaker may have none.
+    framed = feat_ops.append_vectors(mats.filter(F.size("feats") > 0).join(means, "spk_key"), lab.FEATURE_DIM)
+    return framed.select("utt_id", "feats").union(mats.filter(F.size("feats") == 0).select("utt_id", "feats"))

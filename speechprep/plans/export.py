@@ -339,12 +339,12 @@ def training_examples(spark: SparkSession, tables_dir: str, seed=EXPORT_SEED,
                           F.col("classes").alias("labels"), "feats")
 
 
-def _priors_row(priors: DataFrame) -> DataFrame:
+def priors_row(priors: DataFrame) -> DataFrame:
     return priors.agg(F.transform(F.array_sort(F.collect_list(F.struct("class_id", "prior"))),
                                   lambda s: s["prior"]).alias("priors")).coalesce(1)
 
 
-def _normalizer_row(norm: DataFrame) -> DataFrame:
+def normalizer_row(norm: DataFrame) -> DataFrame:
     """Means and variances as one list of bins per channel."""
     def as_matrix(name):
         flat = F.transform("_o", lambda s: s[name])
@@ -372,8 +372,8 @@ def run_training_export(spark: SparkSession, tables_dir: str, out_dir: str, seed
         "examples": lambda path: training_examples(spark, tables_dir, seed).drop("feats").write.parquet(path),
         "records": lambda path: records.write_records(
             records.pack_records(training_examples(spark, tables_dir, seed)), path),
-        "priors": lambda path: _priors_row(label_priors(spark, tables_dir, n_classes)).write.json(path),
-        "normalizer": lambda path: _normalizer_row(feature_normalizer(spark, tables_dir)).write.json(path),
+        "priors": lambda path: priors_row(label_priors(spark, tables_dir, n_classes)).write.json(path),
+        "normalizer": lambda path: normalizer_row(feature_normalizer(spark, tables_dir)).write.json(path),
         "funnel": lambda path: export_funnel(spark, tables_dir).coalesce(1).write.parquet(path),
     }
     paths = {}

@@ -40,7 +40,7 @@ ru AS (SELECT text FROM ud WHERE text IS NOT NULL AND reco_id IN (SELECT reco_id
 t AS (SELECT list_filter(regexp_split_to_array(text, '[ \t\n\r\f\x0B]+'), lambda x: x <> '') AS toks FROM ru),
 c AS (SELECT unnest(toks) AS word FROM t),
 n AS (SELECT (SELECT count(*) FROM t) AS l, (SELECT count(*) FROM c) AS k),
-w AS (SELECT word, count(*) AS cnt FROM c GROUP BY word
+w AS (SELECT word, count(*) AS cnt FROM c WHERE word <> '</s>' GROUP BY word
       UNION ALL SELECT '</s>', (SELECT l FROM n))
 SELECT word, CAST(sum(cnt) AS BIGINT) AS count, -ln(sum(cnt) / ((SELECT l + k FROM n))::DOUBLE) AS cost
 FROM w GROUP BY word

@@ -11,6 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+LINES = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "recordings": T.StructType([
         T.StructField("reco_id", T.StringType()),
@@ -87,10 +93,18 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.IntegerType()),
         T.StructField("line", T.StringType()),
     ]),
-    "resource_lines": T.StructType([
-        T.StructField("file", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line", T.StringType()),
+    "resource_lines": LINES,
+    "model_lines": LINES,
+    "lattice_lines": LINES,
+    "audio": T.StructType([
+        T.StructField("name", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("sample_rate", T.IntegerType()),
+        T.StructField("channels", T.ArrayType(T.ArrayType(T.ShortType()))),
+    ]),
+    "call_features": T.StructType([
+        T.StructField("reco_id", T.StringType()),
+        T.StructField("feats", T.ArrayType(T.ArrayType(T.FloatType()))),
     ]),
 }
 
