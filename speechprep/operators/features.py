@@ -192,3 +192,32 @@ def append_vectors(df: DataFrame, length: int) -> DataFrame:
         F.lit(f"expected {length} values to append, found "), F.size("vector").cast("string"))))
     return df.withColumn("vector", checked).withColumn(
         "feats", F.transform("feats", lambda frame: F.concat(frame, F.col("vector")))).drop("vector")
+
+
+def louder_frames(calls: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
+    """Moments per recording and bin over the frames in which its side of a call is the louder one.
+
+    ``calls``: reco_id, feats and other, the matrix of the opposite side (null: none). A
+    frame is as loud as the mean of its log energies. Where the other side has ended or is
+    missing, every frame counts; ties count for neither side.
+    """
+    def reduced(batches):
+        for batch in batches:
+            rows = []
+            for reco_id, x, y in zip(batch.column("reco_id").to_pylist(), matrices_of(batch.column("feats")),
+                                     matrices_of(batch.column("other")), strict=True):
+                if x is None or not len(x):
+                    continue
+                if x.shape[1] != dim:
+                    raise ValueError(f"matrix of {reco_id} is not {dim} wide")
+                other = np.full(len(x), -np.inf)
+                if y is not None and len(y):
+                    other[:len(y)] = y.mean(axis=1)[:len(x)]
+                kept = x[x.mean(axis=1) > other]
+                rows += zip([reco_id] * dim, range(dim), [len(kept)] * dim, kept.sum(axis=0), (kept * kept).sum(axis=0))
+            columns = list(zip(*rows)) or [[]] * 5
+            types = [pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                             names=["reco_id", "bin", "n", "sum", "sumsq"])
+    return calls.select("reco_id", "feats", "other").mapInArrow(
+        reduced, "reco_id string, bin int, n long, sum double, sumsq double")

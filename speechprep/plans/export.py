@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechprep.functions.keys import base_utterance
+from speechprep.functions.keys import base_utterance, smallest_row_per_key
 from speechprep.functions.rank import checkpoint_dir, scratch_path
 from speechprep.operators import features as feat_ops
 from speechprep.operators import labels as lab
@@ -289,6 +289,19 @@ def fetch_records_by_index(spark: SparkSession, tables_dir: str, ids: list[int]
     return records.read_records(spark, path, ids)
 
 
+def two_channel_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moments of every call side over the frames in which it is louder than the other side."""
+    t = Tables(spark, tables_dir)
+    # Of repeated sides the one with most frames counts; a side written 1 is side A.
+    feats = t.call_features.groupBy("reco_id").agg(F.max_by("feats", F.struct(F.size("feats"), F.xxhash64("feats"))).alias("feats"))
+    side = F.when(F.col("channel") == "1", "A").otherwise(F.col("channel"))
+    sides = feats.join(smallest_row_per_key(t.recordings, "reco_id").select("reco_id", "file", side.alias("side")),
+                       "reco_id", "left")
+    others = sides.filter(F.col("side").isin("A", "B")).groupBy("file", F.when(
+        F.col("side") == "A", "B").otherwise("A").alias("side")).agg(F.min_by("feats", "reco_id").alias("other"))
+    return feat_ops.louder_frames(sides.join(others, ["file", "side"], "left"))
+
+
 def add_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct non-empty feature matrix with first and second differences appended."""
     f = Tables(spark, tables_dir).features
