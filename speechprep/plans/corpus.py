@@ -7,16 +7,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechprep.functions.keys import base_utterance, shard_fields, variant_prefix, whitespace_tokens
-from speechprep.functions.rank import global_rank
+from speechprep.functions.rank import checkpoint_dir, global_rank, materialize, scratch_path
 from speechprep.operators import corpus as C
 from speechprep.operators import features as feat_ops
 from speechprep.operators import labels as lab
 from speechprep.operators import ordering
 from speechprep.operators import splits
+from speechprep.sources import archives
 from speechprep.sources.tables import Tables
 
 
@@ -236,6 +237,35 @@ def ingest_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = No
                                     F.max("rows_written").cast("long").alias("rows_written"))
 
 
+def _white_keys() -> Column:
+    return F.concat_ws("|", "utt_id", "spk_id", "reco_id").rlike(r"\s")
+
+
+def keys_with_white_space(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Utterances that keyed text cannot hold, because one of their keys has white space."""
+    return repaired(spark, tables_dir).utterances.filter(_white_keys()).select("utt_id", "spk_id", "reco_id")
+
+
+def export_text_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The repaired corpus as the lines of its keyed text files.
+
+    The files are written to ``out_dir``, else to a new folder under the session's checkpoint
+    folder if it has one, and read back; a difference stops the job.
+    """
+    # Eleven files read the same three tables.
+    fixed = repaired(spark, tables_dir)
+    c = C.Corpus(materialize(fixed.recordings), materialize(fixed.speakers), materialize(fixed.utterances))
+    plain = C.Corpus(c.recordings.filter(~F.col("reco_id").rlike(r"\s")), c.speakers.filter(~F.col("spk_id").rlike(r"\s")),
+                     c.utterances.filter(~_white_keys()))
+    lines = materialize(archives.corpus_lines(plain))
+    path = out_dir or (scratch_path(spark, "text-corpus") if checkpoint_dir(spark) else None)
+    if path:
+        archives.write_lines(lines, path)
+        if not archives.unlike_lines(lines, path).isEmpty():
+            raise RuntimeError(f"the files in {path} differ from the corpus")
+    return lines
+
+
 def corpus_key_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys on one side only of the utterance-recording and utterance-speaker relations."""
     return C.key_diff(corpus_of(spark, tables_dir))

@@ -19,7 +19,7 @@ from speechprep.operators import labels as lab
 from speechprep.operators import ordering
 from speechprep.operators.classifier import classify_frames, fit_frames, frame_report
 from speechprep.operators.splits import holdout_by_speaker
-from speechprep.sources import records, storage
+from speechprep.sources import archives, records, storage
 from speechprep.sources.resources import transition_map
 from speechprep.sources.tables import Tables
 
@@ -289,6 +289,32 @@ def fetch_records_by_index(spark: SparkSession, tables_dir: str, ids: list[int]
     return records.read_records(spark, path, ids)
 
 
+def export_text_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every matrix and alignment as its entry in the text archive of its shard.
+
+    The archives are written to ``out_dir``, else to a new folder under the session's
+    checkpoint folder if it has one, and read back; a difference stops the job.
+    """
+    t = Tables(spark, tables_dir)
+    entries = archives.archive_entries(t.features, t.alignments)
+    path = out_dir or (scratch_path(spark, "archives") if checkpoint_dir(spark) else None)
+    if path is None:
+        return entries
+    archives.write_archives(entries, path)
+    # Entries made again from what was read; only their hashes meet.
+    again = archives.archive_entries(*archives.read_archives(spark, path))
+    key = ["kind", "shard_dir", "utt_id", F.xxhash64("entry").alias("hash")]
+    both = entries.select(*key, F.lit(1).alias("n")).union(again.select(*key, F.lit(-1)))
+    if not both.groupBy("kind", "shard_dir", "utt_id", "hash").agg(F.sum("n").alias("n")).filter("n <> 0").isEmpty():
+        raise RuntimeError(f"the archives in {path} differ from the tables")
+    return entries
+
+
+def null_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows that archives leave out because they have no matrix."""
+    return Tables(spark, tables_dir).features.filter(F.col("feats").isNull()).select("shard_dir", "utt_id").distinct()
+
+
 def two_channel_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moments of every call side over the frames in which it is louder than the other side."""
     t = Tables(spark, tables_dir)

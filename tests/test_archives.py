@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from speechprep.operators.corpus import Corpus
-from speechprep.plans import corpus
+from speechprep.plans import corpus, export
 from speechprep.sources import archives
 from speechprep.sources.tables import Tables
 
@@ -48,14 +48,41 @@ def test_hand_written_files(spark, tmp_path):
     for name, spk in (("one", "s1"), ("two", "s2")):
         (tmp_path / name).mkdir()
         (tmp_path / name / "utt2spk").write_text(f"u1 {spk}\n")
+    (tmp_path / "one" / "utt2lang").write_text("u1 en\n")
+    (tmp_path / "one" / "utt2dur").write_text("u1 1.50\n")
     (tmp_path / "two" / "text").write_text("u1 hello  there\nu2\n\n")
     (tmp_path / "two" / "segments").write_text("u1 r1 0.5 -1\n")
     read = archives.read_corpus(spark, [str(tmp_path / "one"), str(tmp_path / "two")])
     assert isinstance(read, Corpus) and read.recordings.count() == 0
     rows = {(r.corpus_dir.rsplit("/", 1)[1], r.utt_id): tuple(r)[2:] for r in read.utterances.collect()}
-    assert rows == {("one", "u1"): ("s1", "u1", 0.0, None, None),
-                    ("two", "u1"): ("s2", "r1", 0.5, None, "hello  there"),
-                    ("two", "u2"): (None, "u2", 0.0, None, None)}
+    assert rows == {("one", "u1"): ("s1", "u1", 0.0, None, None, "en", 1.5),
+                    ("two", "u1"): ("s2", "r1", 0.5, None, "hello  there", None, None),
+                    ("two", "u2"): (None, "u2", 0.0, None, None, None, None)}
     (tmp_path / "list").write_text("0 corpora/a audio/a\ncorpora/b audio/b\n")
     assert _rows(archives.read_manifest(spark, str(tmp_path / "list")).select("audio_path")) == [
         "Row(audio_path='audio/a')", "Row(audio_path='audio/b')"]
+
+
+def test_all_corpus_files(spark, odd):
+    lines = corpus.export_text_corpus(spark, odd)
+    by_file = {}
+    for r in lines.orderBy("file", "line_no").collect():
+        by_file.setdefault(r.file, []).append((r.line_no, r.line))
+    assert len(by_file) == 11
+    for name, found in by_file.items():
+        assert [n for n, _ in found] == list(range(1, len(found) + 1)), name
+        keys = [line.split(" ")[0].encode() for _, line in found]
+        assert keys == sorted(keys)
+    assert corpus.keys_with_white_space(spark, odd).filter("utt_id rlike '^[^ ]+$' and spk_id rlike '^[^ ]+$'").filter(
+        "reco_id rlike '^[^ ]+$'").isEmpty()
+
+
+def test_archives_by_shard(spark, sf001, tmp_path):
+    entries = export.export_text_archives(spark, sf001, str(tmp_path / "a"))
+    t = Tables(spark, sf001)
+    keys = t.features.filter("feats is not null").select("shard_dir", "utt_id").distinct().count()
+    assert entries.filter("kind = 'feats'").count() == keys
+    feats, labels = archives.read_archives(spark, str(tmp_path / "a"))
+    meant = t.features.filter("feats is not null").groupBy("shard_dir", "utt_id").agg(F.min("feats").alias("feats"))
+    assert _rows(feats) == _rows(meant)
+    assert _rows(labels) == _rows(t.alignments.groupBy("shard_dir", "utt_id").agg(F.min("labels").alias("labels")))
