@@ -65,6 +65,13 @@ def _rule(df: DataFrame, rule: str, severity: str, table: str, key: Column) -> D
                      F.lit(table).alias("table"), key.cast("string").alias("key"))
 
 
+def _broken(df: DataFrame, table: str, key: str, rules: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Every rule (severity, condition that breaks it) that a row breaks, from one pass over the table."""
+    found = F.array_compact(F.array(*[F.when(broken, F.struct(F.lit(name).alias("rule"), F.lit(severity).alias("severity")))
+                                      for name, (severity, broken) in rules.items()]))
+    return df.select(F.inline(found), F.lit(table).alias("table"), F.col(key).cast("string").alias("key"))
+
+
 def validate(c: Corpus) -> DataFrame:
     """Every violation of the corpus rules as (rule, severity, table, key)."""
     r, s, u = c.recordings, c.speakers, c.utterances
@@ -85,25 +92,19 @@ def validate(c: Corpus) -> DataFrame:
                      "utterances", F.col("utt_id")))
     out.append(_rule(spk_keys.join(u.select("spk_id"), "spk_id", "left_anti"), "unused_speaker",
                      "error", "speakers", F.col("spk_id")))
-    out.append(_rule(u.filter(F.col("text").isNull()), "missing_text", "error", "utterances",
-                     F.col("utt_id")))
-    forbidden = F.exists(whitespace_tokens("text"), lambda t: t.isin(FORBIDDEN_TOKENS))
-    out.append(_rule(u.filter(forbidden), "forbidden_token", "error", "utterances", F.col("utt_id")))
-    bad_seg = (F.col("start") < 0) | ((F.col("end") != -1) & (F.col("end") <= F.col("start")))
-    out.append(_rule(u.filter(bad_seg), "bad_segment", "error", "utterances", F.col("utt_id")))
-    out.append(_rule(s.filter(~F.coalesce(F.col("gender").isin("m", "f"), F.lit(False))),
-                     "bad_gender", "error", "speakers", F.col("spk_id")))
-    out.append(_rule(s.filter(F.col("warp").isNotNull()
-                              & ((F.col("warp") <= 0.5) | (F.col("warp") >= 1.5))),
-                     "bad_warp", "error", "speakers", F.col("spk_id")))
-    out.append(_rule(r.filter(F.col("duration") <= 0), "bad_duration", "error", "recordings",
-                     F.col("reco_id")))
-    out.append(_rule(u.filter(F.col("duration") <= 0), "bad_duration", "error", "utterances",
-                     F.col("utt_id")))
-    out.append(_rule(r.filter(F.col("channel").isNotNull() & ~F.col("channel").isin("A", "B", "1")),
-                     "bad_side", "error", "recordings", F.col("reco_id")))
-    out.append(_rule(r.filter(F.col("channel") == "1"), "side_one", "warning", "recordings",
-                     F.col("reco_id")))
+    start, end, warp, side = F.col("start"), F.col("end"), F.col("warp"), F.col("channel")
+    out.append(_broken(u, "utterances", "utt_id", {
+        "missing_text": ("error", F.col("text").isNull()),
+        "forbidden_token": ("error", F.exists(whitespace_tokens("text"), lambda t: t.isin(FORBIDDEN_TOKENS))),
+        "bad_segment": ("error", (start < 0) | ((end != -1) & (end <= start))),
+        "bad_duration": ("error", F.col("duration") <= 0)}))
+    out.append(_broken(s, "speakers", "spk_id", {
+        "bad_gender": ("error", ~F.coalesce(F.col("gender").isin("m", "f"), F.lit(False))),
+        "bad_warp": ("error", (warp <= 0.5) | (warp >= 1.5))}))
+    out.append(_broken(r, "recordings", "reco_id", {
+        "bad_duration": ("error", F.col("duration") <= 0),
+        "bad_side": ("error", ~side.isin("A", "B", "1")),
+        "side_one": ("warning", side == "1")}))
     out.append(_rule(speaker_order_violations(u), "speaker_order", "error", "utterances",
                      F.col("utt_id")))
     one = u.agg(F.count_distinct("spk_id").alias("n")).filter("n = 1")

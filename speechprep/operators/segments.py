@@ -32,6 +32,18 @@ def pad(segs: list[list[int]], n_frames: int, active: int, silence: float = 0.2)
     target = math.floor(active / (1 - silence))
     total = sum(b - a for a, b in segs)
     while total < target:
+        # As long as no edge meets a neighbour or the end, many rounds are made at once.
+        gaps = [b - a for a, b in zip([0, *[s[1] for s in segs]], [*[s[0] for s in segs], n_frames])]
+        sides = [1] + [2] * (len(gaps) - 2) + [1]
+        wide = [(gap // n, n) for gap, n in zip(gaps, sides) if gap]
+        edges = sum(n for _, n in wide)
+        rounds = min([r for r, _ in wide] + [(target - total) // edges]) if wide else 0
+        if rounds:
+            for i, s in enumerate(segs):
+                s[0] -= rounds if gaps[i] else 0
+                s[1] += rounds if gaps[i + 1] else 0
+            total += rounds * edges
+            continue
         moved = False
         for i, s in enumerate(segs):
             if total >= target:

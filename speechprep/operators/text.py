@@ -66,11 +66,22 @@ def character_profile(pairs: DataFrame, text: str = "raw") -> DataFrame:
         F.col(f"t_{n}").cast("long").alias("texts")) for n in names])).alias("s")).select("s.*")
 
 
+def _tokens(pairs: DataFrame, text: str, name: str) -> DataFrame:
+    """One row per token, keyed by utterance and a hash of the transcript instead of the transcript."""
+    return pairs.select("utt_id", F.xxhash64(text).alias("_text"),
+                        F.posexplode_outer(whitespace_tokens(text)).alias("_pos", name))
+
+
+def _with_texts(grouped: DataFrame, pairs: DataFrame, text: str) -> DataFrame:
+    """What was gathered per utterance, beside its transcript."""
+    return pairs.select("utt_id", text, F.xxhash64(text).alias("_text")).distinct().join(grouped, ["utt_id", "_text"])
+
+
 def apply_map(pairs: DataFrame, mapping: DataFrame, permissive: bool = True,
               text: str = "raw", out: str = "mapped") -> DataFrame:
     """Replace each token by its mapped tokens (zero or more); unmapped tokens stay
     with ``permissive``, else the row fails. ``mapping`` is (token, tokens)."""
-    toks = pairs.select("utt_id", text, F.posexplode_outer(whitespace_tokens(text)).alias("_pos", "token"))
+    toks = _tokens(pairs, text, "token")
     joined = toks.join(mapping.select("token", F.col("tokens").alias("_to")), "token", "left")
     if permissive:
         repl = F.when(F.col("_to").isNotNull(), F.col("_to")).otherwise(F.array(F.col("token")))
@@ -79,48 +90,48 @@ def apply_map(pairs: DataFrame, mapping: DataFrame, permissive: bool = True,
             F.concat(F.lit("unmapped token "), F.col("token"))))
     joined = joined.withColumn("_rep", F.when(F.col("token").isNull(), F.array().cast("array<string>"))
                                .otherwise(repl))
-    grouped = joined.groupBy("utt_id", text).agg(
+    grouped = joined.groupBy("utt_id", "_text").agg(
         F.array_sort(F.collect_list(F.struct(F.coalesce("_pos", F.lit(-1)).alias("p"),
                                              F.col("_rep").alias("r")))).alias("_parts"))
-    return grouped.select("utt_id", text, F.flatten(F.transform("_parts", lambda s: s["r"])).alias(out))
+    return _with_texts(grouped, pairs, text).select("utt_id", text, F.flatten(F.transform("_parts", lambda s: s["r"])).alias(out))
 
 
 def encode_tokens(pairs: DataFrame, symbols: DataFrame, oov_id: Column | int | None,
                   text: str = "raw") -> DataFrame:
     """Word ids per transcript; unknown words take ``oov_id`` (counted in n_oov)."""
-    toks = pairs.select("utt_id", text, F.posexplode_outer(whitespace_tokens(text)).alias("_pos", "symbol"))
+    toks = _tokens(pairs, text, "symbol")
     joined = toks.join(symbols.select("symbol", "id"), "symbol", "left")
     oov = oov_id if isinstance(oov_id, Column) else F.lit(oov_id)
     joined = joined.withColumn("_oov", F.col("symbol").isNotNull() & F.col("id").isNull()).withColumn(
         "_id", F.when(F.col("_oov"), oov.cast("int")).otherwise(F.col("id")))
-    grouped = joined.groupBy("utt_id", text).agg(
+    grouped = joined.groupBy("utt_id", "_text").agg(
         F.array_sort(F.collect_list(F.when(F.col("symbol").isNotNull(),
                                            F.struct(F.col("_pos").alias("p"), F.col("_id").alias("i"))))).alias("_p"),
         F.count_if("_oov").cast("int").alias("n_oov"))
-    return grouped.select("utt_id", text, F.transform("_p", lambda s: s["i"]).alias("ids"), "n_oov")
+    return _with_texts(grouped, pairs, text).select("utt_id", text, F.transform("_p", lambda s: s["i"]).alias("ids"), "n_oov")
 
 
 def decode_ids(encoded: DataFrame, symbols: DataFrame, text: str = "raw") -> DataFrame:
     """Ids back to words; a row with an id missing from the table gets no output."""
-    ids = encoded.select("utt_id", text, F.posexplode_outer("ids").alias("_pos", "id"))
+    ids = encoded.select("utt_id", F.xxhash64(text).alias("_text"), F.posexplode_outer("ids").alias("_pos", "id"))
     joined = ids.join(symbols.select("symbol", "id"), "id", "left")
-    grouped = joined.groupBy("utt_id", text).agg(
+    grouped = joined.groupBy("utt_id", "_text").agg(
         F.array_sort(F.collect_list(F.when(F.col("id").isNotNull(),
                                            F.struct(F.col("_pos").alias("p"), F.col("symbol").alias("w"))))).alias("_p"),
         F.count_if(F.col("id").isNotNull() & F.col("symbol").isNull()).alias("_missing"))
-    return grouped.filter(F.col("_missing") == 0).select(
+    return _with_texts(grouped.filter(F.col("_missing") == 0), encoded, text).select(
         "utt_id", text, F.transform("_p", lambda s: s["w"]).alias("words"))
 
 
 def mask_oov(pairs: DataFrame, vocab: DataFrame, text: str = "raw", unk: str = "<UNK>") -> DataFrame:
     """Words outside ``vocab`` (one column 'word') become ``unk``; rejoined with single spaces."""
-    toks = pairs.select("utt_id", text, F.posexplode_outer(whitespace_tokens(text)).alias("_pos", "word"))
+    toks = _tokens(pairs, text, "word")
     v = vocab.select("word", F.lit(True).alias("_known")).distinct()
     joined = toks.join(v, "word", "left").withColumn(
         "_w", F.when(F.col("_known"), F.col("word")).otherwise(F.lit(unk)))
-    grouped = joined.groupBy("utt_id", text).agg(F.array_sort(F.collect_list(F.when(
+    grouped = joined.groupBy("utt_id", "_text").agg(F.array_sort(F.collect_list(F.when(
         F.col("word").isNotNull(), F.struct(F.col("_pos").alias("p"), F.col("_w").alias("w"))))).alias("_p"))
-    return grouped.select("utt_id", text, F.array_join(F.transform("_p", lambda s: s["w"]), " ").alias("text"))
+    return _with_texts(grouped, pairs, text).select("utt_id", text, F.array_join(F.transform("_p", lambda s: s["w"]), " ").alias("text"))
 
 
 INITIALS = ["CH", "SH", "ZH"] + list("BCDFGHJKLMNPQRSTWXYZ")

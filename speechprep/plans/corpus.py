@@ -467,10 +467,20 @@ def split_even(spark: SparkSession, tables_dir: str, k: int = 16) -> DataFrame:
 
 def split_by_speaker(spark: SparkSession, tables_dir: str, k: int = 16,
                      out_dir: str | None = None) -> DataFrame:
-    """k shards of whole speakers, boundaries moved while that evens neighbouring sizes."""
-    out = splits.split_by_speaker(_repaired_utts(spark, tables_dir), k)
+    """k shards of whole speakers, boundaries moved while that evens neighbouring sizes.
+
+    With ``out_dir`` the corpus of each shard is written: its utterances, speakers and
+    recordings, each in a folder with one sub-folder per shard.
+    """
+    c = repaired(spark, tables_dir)
+    out = splits.split_by_speaker(c.utterances, k)
     if out_dir:
-        out.write.partitionBy("shard").parquet(out_dir)
+        shards = materialize(c.utterances.join(out.select("utt_id", "shard"), "utt_id"))
+        parts = {"utterances": shards,
+                 "speakers": c.speakers.join(shards.select("spk_id", "shard").distinct(), "spk_id"),
+                 "recordings": c.recordings.join(shards.select("reco_id", "shard").distinct(), "reco_id")}
+        for name, rows in parts.items():
+            rows.write.partitionBy("shard").parquet(os.path.join(out_dir, name))
     return out
 
 

@@ -351,10 +351,21 @@ def splice_context(spark: SparkSession, tables_dir: str, left: int = 15, right:
     return feat_ops.splice_context(normalize_features(spark, tables_dir), left, right)
 
 
-def quarantine_bad_features(spark: SparkSession, tables_dir: str, max_fraction: float = 0.05) -> DataFrame:
-    """Reason each distinct feature key is unusable; fails when too many are."""
-    q = feat_ops.quarantine(Tables(spark, tables_dir).features)
-    return check_bad_fraction(q, max_fraction)
+def quarantine_bad_features(spark: SparkSession, tables_dir: str, max_fraction: float = 0.05,
+                            out_dir: str | None = None) -> DataFrame:
+    """Reason each distinct feature key is unusable; fails when too many are.
+
+    The rows of good and of bad keys go to two folders, ``good`` and ``bad``, of ``out_dir``,
+    else of a new folder under the session's checkpoint folder if it has one.
+    """
+    features = Tables(spark, tables_dir).features
+    q = check_bad_fraction(feat_ops.quarantine(features), max_fraction)
+    base = out_dir or (scratch_path(spark, "quarantine") if checkpoint_dir(spark) else None)
+    if base:
+        bad = q.filter("bad").select("utt_id", "reason")
+        features.join(bad, "utt_id", "left_anti").write.parquet(os.path.join(base, "good"))
+        features.join(bad, "utt_id").write.parquet(os.path.join(base, "bad"))
+    return q
 
 
 def check_bad_fraction(q: DataFrame, max_fraction: float) -> DataFrame:

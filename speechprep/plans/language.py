@@ -139,6 +139,13 @@ def encode_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.encode_tokens(_pairs(spark, tables_dir), symbols, _oov_id(r, symbols))
 
 
+def replaced_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many transcript tokens have no id of their own, of how many."""
+    encoded = encode_transcripts(spark, tables_dir)
+    return encoded.agg(F.coalesce(F.sum("n_oov"), F.lit(0)).cast("bigint").alias("replaced"),
+                       F.coalesce(F.sum(F.size("ids")), F.lit(0)).cast("bigint").alias("tokens"))
+
+
 def decode_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word ids of the encoded transcripts turned back into words."""
     r = _resources(spark, tables_dir)

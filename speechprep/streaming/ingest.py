@@ -17,14 +17,18 @@ from speechprep.functions.rank import scratch_path
 from speechprep.operators import logs
 from speechprep.operators.corpus import end_as_null
 from speechprep.sources import storage
-from speechprep.sources.tables import SCHEMAS
+from speechprep.sources.tables import SCHEMAS, table_path
 
 UTT_COLUMNS = ["utt_id", "spk_id", "reco_id", "start", "end", "text", "lang", "duration"]
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(tables_dir))
+    """The files of a table as they arrive, whether it is one file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+    path = table_path(tables_dir, name)
+    if storage.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
 
 
 def _latest(spark: SparkSession, path: str, before: int | None = None) -> str | None:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
+from speechprep.sources.tables import Tables
+from speechprep.operators import metrics
 from speechprep.operators import keywords as kws
 from speechprep.plans import evaluation as ev
 
@@ -117,3 +119,13 @@ def test_accounting_total_sums_family_rows(spark, sf001):
 def test_best_wer_is_minimum(spark, sf001):
     for r in ev.best_wer_result(spark, sf001).collect():
         assert r.file.startswith(r.group_dir) and not math.isnan(r.wer)
+
+
+def test_custom_metric(spark, sf001):
+    def above_half(batch):
+        return (batch["scores"].map(max) > 0.5).sum(), len(batch)
+    rows = Tables(spark, sf001).predictions.filter("task = 'phone'")
+    want = {r.run_id: r.v for r in rows.groupBy("run_id").agg(
+        F.avg((F.array_max("scores") > 0.5).cast("double")).alias("v")).collect()}
+    got = {r.run_id: r.value for r in metrics.custom_metric(rows, "sure", above_half).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
+from speechprep.sources.tables import SCHEMAS, Tables
+from speechprep.plans import corpus
 from speechprep.operators import features as feat_ops
 from speechprep.plans import export
 
@@ -172,3 +174,22 @@ def test_matrix_operators_on_odd_matrices(spark):
     spliced = {(r.utt_id, r.frame): r.context for r in feat_ops.splice_context(df, 1, 2).collect()}
     assert len(spliced) == 4 and spliced["d", 0] == [7.0, 8.0] * 4
     assert spliced["a", 1] == [1.0, 2.0, 3.0, 5.0, 4.0, 9.0, 4.0, 9.0]
+
+
+def test_good_and_bad_features_are_stored_apart(spark, odd, tmp_path):
+    q = export.quarantine_bad_features(spark, odd, max_fraction=1.0, out_dir=str(tmp_path / "q"))
+    good, bad = (spark.read.parquet(str(tmp_path / "q" / name)) for name in ("good", "bad"))
+    assert good.count() + bad.count() == Tables(spark, odd).features.count()
+    assert {r.utt_id for r in bad.collect()} == {r.utt_id for r in q.filter("bad").collect()}
+
+
+def test_matrices_without_frames_in_speaker_jobs(spark, tmp_path):
+    feats = [("origin_s1-r1-0001", "d", [[1.0] * 40] * 2), ("origin_s1-r1-0002", "d", []), ("origin_s2-r1-0001", "d", [])]
+    spark.createDataFrame(feats, "utt_id string, shard_dir string, feats array<array<float>>").write.parquet(
+        str(tmp_path / "features.parquet"))
+    utts = [(k[7:], k[7:9], "r1", 0.0, 1.0, "x", "en", 1.0) for k, *_ in feats]
+    spark.createDataFrame(utts, SCHEMAS["utterances"]).write.parquet(str(tmp_path / "utterances.parquet"))
+    stats = corpus.speaker_cmvn_stats(spark, str(tmp_path)).collect()
+    assert {(r.spk_key, r.n, r["sum"]) for r in stats} == {("origin_s1", 2, 2.0)} and len(stats) == 40
+    rows = {r.utt_id: r.feats for r in corpus.append_vector(spark, str(tmp_path)).collect()}
+    assert [len(rows[k]) for k, *_ in feats] == [2, 0, 0] and len(rows[feats[0][0]][0]) == 80

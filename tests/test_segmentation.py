@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 import numpy as np
 
 from speechprep.operators import segments as S
@@ -41,3 +43,25 @@ def test_spark_job_on_tracks(spark, sf001):
         assert all(a[1] <= b[0] for a, b in zip(segs, segs[1:]))
         assert all(0 <= a < b <= len(tracks[reco]) / 100 for a, b in segs)
     assert sorted(named) == sorted(seg.finish_segments(spark, sf001).collect())
+
+
+def test_padding_in_rounds_equals_single_frames():
+    def slow(segs, n_frames, active, silence=0.2):
+        segs, total = [list(s) for s in segs], sum(b - a for a, b in segs)
+        target = math.floor(active / (1 - silence))
+        while total < target:
+            before = total
+            for i, s in enumerate(segs):
+                if total < target and s[0] > (segs[i - 1][1] if i else 0):
+                    s[0], total = s[0] - 1, total + 1
+                if total < target and s[1] < (segs[i + 1][0] if i + 1 < len(segs) else n_frames):
+                    s[1], total = s[1] + 1, total + 1
+            if total == before:
+                break
+        return segs
+    rng = random.Random(4)
+    for _ in range(300):
+        cuts = sorted(rng.sample(range(400), 2 * rng.randint(1, 6)))
+        segs = [[a, b] for a, b in zip(cuts[::2], cuts[1::2])]
+        active, silence = sum(b - a for a, b in segs), rng.choice([0.1, 0.5, 0.9])
+        assert S.pad(segs, 400, active, silence) == slow(segs, 400, active, silence)

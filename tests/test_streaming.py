@@ -40,3 +40,14 @@ def test_log_stream_equals_batch_after_restart(spark, odd):
     second = ingest.log_issues_stream(spark, odd, state)
     assert _rows(second, cols) == _rows(want, cols)
     assert os.path.isdir(os.path.join(state, "progress"))
+
+
+def test_tables_stored_as_folders(spark, odd, tmp_path):
+    for name in ("utterances", "recordings", "job_logs"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    cols = ["utt_id", "spk_id", "text"]
+    got = ingest.corpus_ingest_stream(spark, str(tmp_path), tempfile.mkdtemp(prefix="ingest-state-"))
+    assert _rows(got, cols) == _rows(corpus.repair_corpus(spark, odd), cols)
+    counts = ["family", "hour", "warnings", "errors"]
+    assert _rows(ingest.log_issues_stream(spark, str(tmp_path), tempfile.mkdtemp(prefix="log-state-")), counts) == _rows(
+        ingest.log_issues_stream(spark, odd, tempfile.mkdtemp(prefix="log-state-")), counts)
