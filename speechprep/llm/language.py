@@ -8,6 +8,7 @@ expected from false positives are taken off, and the largest count decides.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ PROFILE_GRAMS = 20_000           # most frequent n-grams kept per language
 SAMPLE_DOCS = 20_000             # labelled documents that the profiles are learned from
 LANGUAGE_DOCS = 4_000            # of each language at least so many, or all it has
 FEW_DOCS = 20                    # languages with fewer documents also keep n-grams used once
-MAX_LANGUAGES = 64
+MASK_BITS = 64                   # languages per bit mask; more languages have several masks
 PIECE = 1 << 20                  # bytes of text looked up at once
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 UNKNOWN = "und"
@@ -50,32 +51,36 @@ def _cells(codes: np.ndarray, n_cells: int) -> list[np.ndarray]:
 @dataclass
 class LanguageFilters:
     languages: list[str]         # most frequent first, which also breaks ties
-    cells: np.ndarray            # one language bit mask per Bloom cell
+    cells: np.ndarray            # per MASK_BITS languages, a bit mask for every Bloom cell
 
     @classmethod
     def build(cls, languages: list[str], grams: np.ndarray, owner: np.ndarray) -> LanguageFilters:
-        kind = next(t for t, bits in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, 64))
-                    if len(languages) <= bits)
-        cells = np.zeros(max(64, CELLS_PER_GRAM * len(grams)), kind)
-        bits = np.left_shift(np.ones(len(grams), kind), owner.astype(kind))
-        for at in _cells(grams, len(cells)):
-            np.bitwise_or.at(cells, at, bits)
+        kind = next((t for t, bits in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32)) if len(languages) <= bits),
+                    np.uint64)
+        cells = np.zeros((max(1, -(-len(languages) // MASK_BITS)), max(64, CELLS_PER_GRAM * len(grams))), kind)
+        bits = np.left_shift(np.ones(len(grams), kind), (owner % MASK_BITS).astype(kind))
+        for at in _cells(grams, cells.shape[1]):
+            np.bitwise_or.at(cells, (owner // MASK_BITS, at), bits)
         return cls(languages, cells)
 
+    def _bit(self, masks: np.ndarray | list[np.ndarray], language: int) -> np.ndarray:
+        kind = self.cells.dtype.type
+        return (masks[language // MASK_BITS] >> kind(language % MASK_BITS)) & kind(1)
+
     def counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Corrected number of n-grams per text and language."""
-        kind = self.cells.dtype.type
         raw = np.zeros((len(offsets) - 1, len(self.languages)))
         for begin in range(0, len(data), PIECE):
             codes = _grams(data[begin:begin + PIECE + GRAM_BYTES - 1])
-            masks = np.bitwise_and.reduce([self.cells[at] for at in _cells(codes, len(self.cells))])
+            places = _cells(codes, self.cells.shape[1])
+            masks = [np.bitwise_and.reduce([cells[at] for at in places]) for cells in self.cells]
             ends = np.clip(offsets[1:] - GRAM_BYTES + 1 - begin, 0, len(codes))
             starts = np.minimum(np.clip(offsets[:-1] - begin, 0, len(codes)), ends)
             for i in range(len(self.languages)):
-                total = np.concatenate(([0], np.cumsum((masks >> kind(i)) & kind(1), dtype=np.int64)))
+                total = np.concatenate(([0], np.cumsum(self._bit(masks, i), dtype=np.int64)))
                 raw[:, i] += total[ends] - total[starts]
         n = np.maximum(np.diff(offsets) - GRAM_BYTES + 1, 0)[:, None]
-        chance = np.array([np.mean((self.cells >> kind(i)) & kind(1)) ** HASHES
+        chance = np.array([np.mean(self._bit(self.cells, i)) ** HASHES
                            for i in range(len(self.languages))])
         return np.maximum(0, (raw - n * chance) / (1 - chance))
 
@@ -88,14 +93,11 @@ def learn_languages(docs: DataFrame) -> LanguageFilters:
     language that uses it at least half as often as the language that uses it most.
     """
     known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-             .limit(MAX_LANGUAGES + 1).collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages don't fit into one bit mask")
-    below = F.lit(0)
-    for lang, n in sizes.items():
-        share = min(1.0, max(SAMPLE_DOCS / sum(sizes.values()), LANGUAGE_DOCS / n))
-        below = F.when(F.col("lang") == lang, int(share * SAMPLE_SCALE)).otherwise(below)
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
+    total = sum(sizes.values())
+    shares = {lang: min(1.0, max(SAMPLE_DOCS / total, LANGUAGE_DOCS / n)) for lang, n in sizes.items()}
+    below = F.element_at(F.from_json(F.lit(json.dumps({k: int(s * SAMPLE_SCALE) for k, s in shares.items()})),
+                                     "map<string,int>"), F.col("lang"))
     sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_SCALE)) < below).select(
         "lang", F.lower("text").alias("text"))
 
@@ -127,26 +129,28 @@ def learn_languages(docs: DataFrame) -> LanguageFilters:
 
 
 def detect_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Every column of ``docs`` plus lang_pred and score (0 to 1: its share of the counts).
+    """Every column of ``docs`` plus lang_pred, score and supported.
 
-    Texts that are null or hold no letter get ``und`` and score 0, and so do those of
-    SHORT_TEXT n-grams or more of which no language knows KNOWN_SHARE. A text too short
-    for any known n-gram gets the most frequent language, with score 0.
+    The score (0 to 1) is the language's share of the counts. Texts that are null or hold no
+    letter get ``und`` and score 0; so do all texts where no language was learned. A text
+    without any known n-gram gets the most frequent language, with score 0. ``supported``
+    is false for ``und`` and for texts of SHORT_TEXT n-grams or more of which no language
+    knows KNOWN_SHARE.
     """
     def detect(text: pa.Array, letters: pa.Array) -> list[np.ndarray]:
         lettered = letters.to_numpy(zero_copy_only=False).astype(bool)
         if not filters.languages:
-            return [np.full(len(text), UNKNOWN, object), np.zeros(len(text))]
+            return [np.full(len(text), UNKNOWN, object), np.zeros(len(text)), np.zeros(len(text), bool)]
         data, offsets = flat_bytes(text)
         counts, n = filters.counts(data, offsets), np.diff(offsets) - GRAM_BYTES + 1
-        some = lettered & ((n < SHORT_TEXT) | (counts.max(1) >= KNOWN_SHARE * n))
         best = np.array(filters.languages, object)[counts.argmax(1)]
         score = counts.max(1) / np.maximum(counts.sum(1), 1)
-        return [np.where(some, best, UNKNOWN), np.where(some, score, 0.0)]
+        return [np.where(lettered, best, UNKNOWN), np.where(lettered, score, 0.0),
+                lettered & ((n < SHORT_TEXT) | (counts.max(1) >= KNOWN_SHARE * n))]
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return with_computed(docs, [F.lower("text"), letters],
-                         {"lang_pred": "string", "score": "double"}, detect)
+                         {"lang_pred": "string", "score": "double", "supported": "boolean"}, detect)
 
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +163,7 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are in some language; a missing lang is filled in.
+    """The rows of ``docs`` whose text some learned language supports; a missing lang is filled in.
 
     The filters learn from the same documents' lang column. Where it is null throughout,
     every text with letters stays as it is.
@@ -168,5 +172,5 @@ def drop_unidentified(docs: DataFrame) -> DataFrame:
     if not filters.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     marks = detect_language(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), "text"), filters)
-    return marks.filter(F.col("lang_pred") != UNKNOWN).select(*[
+    return marks.filter("supported").select(*[
         F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -23,6 +23,7 @@ from speechprep.llm.shingles import read_table, words
 
 DIMENSIONS = ("source", "lang", "topic")
 TEMPERATURE = 0.7                # target share of a value: its share of tokens to this power
+MINOR_SHARE = 0.01               # values with fewer of the tokens don't limit the size of the mixture
 TOLERANCE = 0.001                # largest relative error of a marginal
 SWEEPS, MAX_ROUNDS = 4, 10       # rakes of all marginals per job; jobs at most
 
@@ -196,19 +197,30 @@ def rake(cells: DataFrame, size: float) -> tuple[DataFrame, float]:
 def mixing_plan(marked: DataFrame) -> DataFrame:
     """Raked weight and keeping probability of every cell of ``marked`` documents.
 
-    As many tokens are kept as the targets allow: the value that is scarcest for its
-    target is kept whole. Weights sum to the number of tokens.
+    As many tokens are kept as the targets allow: of the values with MINOR_SHARE of the
+    tokens or more, the one that is scarcest for its target is kept whole. Smaller values
+    that have less than their target are kept whole too, and what they lack is shared among
+    the others, so a stray source or a misspelt language costs the mixture nothing. Weights
+    sum to the number of tokens.
     """
     cells = materialize(marked.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
     total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
-    aimed, size = cells, total
+    owned, size = {}, total
     for d in DIMENSIONS:
         own = cells.groupBy(d).agg(F.sum("tokens").alias("t"))
-        powers, scarcest = own.agg(F.sum(F.pow("t", F.lit(TEMPERATURE))),
-                                   F.min(F.pow("t", F.lit(1 - TEMPERATURE)))).first()
-        size = min(size, (powers or 0.0) * (scarcest or 0.0))
-        aimed = aimed.withColumn(f"target_{d}", F.pow(F.sum("tokens").over(Window.partitionBy(d)),
-                                                      F.lit(TEMPERATURE)) / (powers or 1.0))
+        powers, scarcest = own.agg(
+            F.sum(F.pow("t", F.lit(TEMPERATURE))),
+            F.min(F.when(F.col("t") >= MINOR_SHARE * total, F.pow("t", F.lit(1 - TEMPERATURE))))).first()
+        size = min(size, (powers or 0.0) * (scarcest or float("inf")))
+        owned[d] = own.withColumn("share", F.pow("t", F.lit(TEMPERATURE)) / (powers or 1.0))
+    aimed = cells
+    for d, own in owned.items():
+        lacks = F.col("t") < F.col("share") * size * (1 - TOLERANCE)
+        whole, others = own.agg(F.sum(F.when(lacks, F.col("t"))), F.sum(F.when(~lacks, F.col("share")))).first()
+        rest = (1 - (whole or 0.0) / (size or 1.0)) / (others or 1.0)
+        targets = own.select(F.col(d).alias("value"), F.when(lacks, F.col("t") / (size or 1.0)).otherwise(
+            F.col("share") * rest).alias(f"target_{d}"))
+        aimed = aimed.join(targets, F.col(d).eqNullSafe(F.col("value"))).drop("value")
     raked, size = rake(materialize(aimed), size)
     probability = F.least(F.lit(1.0), F.col("weight") / F.col("tokens"))
     ratio = probability * (total / (size or 1.0))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,20 @@ POOL_TOKENS = 2_000_000          # tokens that one task holds and packs together
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+BLANKS_AT_ONCE = 50_000          # the tokeniser fails on much longer runs of white space
+LONG_BLANKS = re.compile(rf"(?<!\s)\s{{{BLANKS_AT_ONCE},}}")
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text. Runs of white space are cut every BLANKS_AT_ONCE characters, which loses nothing."""
+    tokens, done = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        for end in range(run.start() + BLANKS_AT_ONCE, run.end() + 1, BLANKS_AT_ONCE):
+            tokens += encoding.encode_ordinary(text[done:end])
+            done = end
+    return tokens + encoding.encode_ordinary(text[done:])
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -131,7 +146,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None,
         for batch in batches:
             id_kind = batch.schema.field("doc_id").type
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                tokens = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_mark], kind)
+                tokens = np.array([*encode(encoding, text.as_py() or ""), end_mark], kind)
                 for start in range(0, len(tokens), row_tokens):
                     ids.append(doc_id)
                     starts.append(start)

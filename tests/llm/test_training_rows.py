@@ -245,3 +245,46 @@ def test_pipeline_keeps_document_columns(spark, sf0001):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     assert corpus_pipeline.run(spark, sf0001).count() > 0
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_a_stray_source_does_not_shrink_the_mixture(spark):
+    cells = [(source, lang, topic, a * b * c * 10**6) for source, a in (("a", 7), ("b", 3))
+             for lang, b in (("en", 8), ("de", 2)) for topic, c in ((0, 6), (1, 4))]
+    columns = "source string, lang string, topic int, tokens bigint"
+
+    def kept(rows):
+        plan = mixing.mixing_plan(spark.createDataFrame(rows, columns)).collect()
+        tokens = {tuple(r[:3]): r[3] for r in rows}
+        return {(p.source, p.lang, p.topic): p.probability * tokens[p.source, p.lang, p.topic] for p in plan}
+    before, after = kept(cells), kept([*cells, ("typo", "en", 0, 100), ("a", "eng", 1, 50)])
+    assert abs(sum(after.values()) / sum(before.values()) - 1) < 0.01
+    assert after["typo", "en", 0] > 95 and after["a", "eng", 1] > 47
+
+
+def test_very_long_blanks_are_packed_whole(spark):
+    text = "start" + " " * 1_000_000 + "end"
+    docs = documents(spark, [text])
+    rows = packing.pack_documents(docs).collect()
+    with open(packing.default_vocabulary(), "rb") as file:
+        encoding = packing.load_encoding(file.read())
+    pieces = {start: np.frombuffer(r.token_ids, "<u2")[a:b] for r in rows
+              for start, a, b in zip(r.token_starts, r.cu_seqlens, r.cu_seqlens[1:], strict=False)}
+    assert encoding.decode(np.concatenate([pieces[s] for s in sorted(pieces)])[:-1].tolist()) == text
+
+
+def test_more_languages_than_bits(spark):
+    # Made-up languages, each with letters of its own.
+    def text(lang, seed):
+        letters = [chr(0x4E00 + 8 * lang + i) for i in range(8)]
+        return " ".join("".join(random.Random(seed * 1000 + w).choices(letters, k=4)) for w in range(40))
+    rows = [(100 * lang + i, text(lang, i), f"x{lang:03}") for lang in range(150) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language.detect_language(docs, language.learn_languages(docs.filter("doc_id % 100 < 3")))
+    assert found.filter("lang_pred <> lang").count() <= 6
+
+
+def test_every_text_with_letters_gets_a_learned_language(spark, sf001):
+    filters = language.learn_languages(read_table(spark, sf001, "documents"))
+    docs = documents(spark, ["все люди рождаются свободными и равными в своем достоинстве", "12 !"])
+    rows = {r.doc_id: r for r in language.detect_language(docs, filters).collect()}
+    assert rows[1].lang_pred in filters.languages and not rows[1].supported and rows[2].lang_pred == "und"
