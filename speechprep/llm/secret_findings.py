@@ -1,7 +1,7 @@
 """Find possible secrets in documents and drop false positives with a random forest.
 
-A candidate is a long run of key characters with a digit in it. The forest looks at its
-length, the changes between kinds of characters, how much of it is dictionary words, the
+A candidate is a long run of key characters, or any value assigned to a name such as
+password or token, however short. The forest looks at its length, the changes between kinds of characters, how much of it is dictionary words, the
 path of the document and the neighbouring words. It learns from labelled findings.
 """
 
@@ -18,8 +18,11 @@ from speechprep.functions.rank import materialize
 from speechprep.llm.batches import bounded_sample
 from speechprep.llm.shingles import words
 
-#: A run of 16 or more key characters that holds a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
+#: A run of 16 or more key characters with a letter or digit among them.
+LONG_RUN = r"(?<![A-Za-z0-9+/_\-])(?=[+/_\-]*[A-Za-z0-9])[A-Za-z0-9+/_\-]{16,}"
+#: A telling name, a colon or equals sign, and the value (the group).
+ASSIGNED = (r"(?i)(?:password|passwd|passphrase|pwd|secret|token|key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+            r"([^\s\"',;]{4,})")
 KIND_CHANGES = r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"
 NEAR_CHARS = 40                  # text on either side that neighbouring words come from
 DICTIONARY_WORDS = 1_000         # most frequent words of four letters or more
@@ -35,10 +38,18 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     placed at the first; ``start`` counts from 0. Null and empty texts have none.
     """
     found = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("path"), "text",
-                        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("all")
-                        ).filter(F.size("all") > 0)
-    each = found.select("*", F.explode(F.array_distinct("all")).alias("value"))
-    each = each.withColumn("start", F.call_function("locate", F.col("value"), F.col("text")) - 1)
+                        F.regexp_extract_all("text", F.lit(LONG_RUN), F.lit(0)).alias("runs"),
+                        F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(0)).alias("assignments"),
+                        F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1)).alias("assigned")
+                        ).filter((F.size("runs") > 0) | (F.size("assigned") > 0))
+    each = found.select("*", F.explode(F.array_union("runs", "assigned")).alias("value"))
+    is_run = F.array_contains("runs", F.col("value"))
+    whole = F.when(is_run, F.col("value")).otherwise(
+        F.get("assignments", (F.array_position("assigned", F.col("value")) - 1).cast("int")))
+    each = each.select("doc_id", "path", "text", "value", F.when(is_run, F.col("runs")).otherwise(
+        F.col("assigned")).alias("all"), whole.alias("whole"))
+    each = each.withColumn("start", F.call_function("locate", F.col("whole"), F.col("text")) - 1
+                           + F.length("whole") - F.length("value"))
     end = F.col("start") + F.length("value")
     begin = F.greatest(F.col("start") - NEAR_CHARS, F.lit(0))
     return each.select(
@@ -93,13 +104,17 @@ def judge_candidates(candidates: DataFrame, forest: PipelineModel, dictionary: l
 def scan_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Every candidate in ``docs`` with the forest's judgement.
 
-    ``labelled`` has doc_id, value and label of known findings in the same documents.
-    Where one of the two labels is missing, every candidate counts as a secret.
+    ``labelled`` has doc_id, value and label of known findings in the same documents; of
+    conflicting labels 1 counts. Where all labels are equal, there is nothing to learn and
+    every candidate gets that label; without labels the probability is null and every
+    candidate stays a possible secret.
     """
     candidates = materialize(find_candidates(docs))
-    known = materialize(candidates.join(labelled.select("doc_id", "value", "label")
-                                        .dropDuplicates(["doc_id", "value"]), ["doc_id", "value"]))
-    if known.filter("label in (0, 1)").select("label").distinct().count() < 2:
-        return candidates.withColumns({"probability": F.lit(1.0), "is_secret": F.lit(True)})
+    known = materialize(candidates.join(labelled.filter("label in (0, 1)").groupBy("doc_id", "value").agg(
+        F.max("label").alias("label")), ["doc_id", "value"]))
+    least, most = known.agg(F.min("label"), F.max("label")).first()
+    if least == most:
+        return candidates.withColumns({"probability": F.lit(least).cast("double"),
+                                       "is_secret": F.lit(least is None or least == 1)})
     dictionary = frequent_words(docs)
     return judge_candidates(candidates, learn_secrets(known, dictionary), dictionary)
