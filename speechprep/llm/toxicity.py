@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon, matched with Aho-Corasick.
 
-Texts are folded first: lower case, look-alike letters and digits that stand for letters
-become the plain letter, and everything between words becomes one space. The lexicon
+Texts are folded first: full-width and other compatibility forms, look-alike letters and
+digits that stand for letters become the plain lower-case letter, accents and invisible
+signs go, and everything between words becomes one space. The lexicon
 holds beginnings of words with their weight of evidence, learned from labelled
 documents. Phrases that a larger share of clean than of toxic documents uses are
 exceptions and count nothing. Weights are summed, also per length of the text, and a logistic curve
@@ -11,6 +12,7 @@ turns both into a score.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -34,12 +36,17 @@ MAX_ENTRIES = 200_000            # candidate entries, most frequent first
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs used for letters.
 LOOK_ALIKES = str.maketrans("аеорсухіјѕкмнтвοαερικνυτ" "0134578@$",
                             "aeopcyxijskmhtboaepikvyt" "oieastbas")
+#: Combining marks, soft hyphens, zero-width signs and variation selectors.
+_HIDDEN = re.compile("[\u0300-\u036f\u00ad\u034f\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufe00-\ufe0f\ufeff]+")
 _BETWEEN = re.compile(r"[\W_]+")
 
 
 def fold_text(text: str | None) -> str:
     """`` word word `` with one space around each word."""
-    return f" {_BETWEEN.sub(' ', (text or '').lower().translate(LOOK_ALIKES)).strip()} "
+    text = text or ""
+    if not text.isascii():
+        text = _HIDDEN.sub("", unicodedata.normalize("NFKD", text))
+    return f" {_BETWEEN.sub(' ', text.lower().translate(LOOK_ALIKES)).strip()} "
 
 
 def _stems(text: str) -> set[str]:
