@@ -2,7 +2,7 @@
 
 For each speaker of a dialogue the same turns are rendered with that speaker as the
 assistant and all others as named users; a mask marks the text to be learned. System
-turns open the prompt of every view and take no part themselves.
+turns are part of every view's prompt and take no part themselves.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from speechprep.llm.shingles import read_table
 
-TURNS_PER_EXAMPLE = 64
+TURNS_PER_EXAMPLE = 512
 CONTEXT_TURNS = 16               # turn numbers before a stretch that its examples repeat
 
 
@@ -25,31 +25,37 @@ def _message(turn: Column, view: Column) -> Column:
                     ((turn["speaker"] == view) & ~turn["repeated"]).alias("learn"))
 
 
-def rotate_perspectives(turns: DataFrame, turns_per_example: int = TURNS_PER_EXAMPLE) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, turns_per_example: int | None = TURNS_PER_EXAMPLE) -> DataFrame:
     """One row per conversation, stretch of turns and participant who speaks in it.
 
     ``turns``: conv_id, turn, role (the speaker's name) and text. A dialogue is cut
     into stretches of ``turns_per_example`` turn numbers, so one example stays bounded
-    however long the dialogue is. Every later stretch begins with all earlier system
-    turns and the other turns of the CONTEXT_TURNS numbers before it (at most a whole
-    stretch); these are context and not learned again. Returns conv_id, part, speaker, text, mask and
+    however long the dialogue is; None keeps every dialogue whole. Every later stretch
+    begins with the system turns of the dialogue's first stretch and all turns of the
+    CONTEXT_TURNS numbers before it (at most a whole stretch); these are context and not
+    learned again. Returns conv_id, part, speaker, text, mask and
     n_learned. mask lists [start, end) code-point offsets of the speaker's own words
     with their closing mark. Repeated rows count once. Turns without a role belong to
     a speaker named ``unknown``, a missing text is empty, and turns without a number
     form a part of their own, without number.
     """
+    part = F.floor(F.col("turn") / turns_per_example) if turns_per_example else F.col("turn") * 0
     known = turns.select(
-        "conv_id", F.floor(F.col("turn") / turns_per_example).alias("part"), F.struct(
+        "conv_id", part.cast("bigint").alias("part"), F.struct(
             "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"),
             F.coalesce("text", F.lit("")).alias("text"), F.lit(False).alias("repeated")).alias("message")).distinct()
     system = F.col("message.speaker") == "system"
     again = F.col("message").withField("repeated", F.lit(True)).alias("message")
-    stretches = known.select("conv_id", "part").distinct()
-    opening = known.filter(system).withColumnRenamed("part", "from").join(stretches, "conv_id").filter(
-        F.col("part") > F.col("from")).select("conv_id", "part", again)
-    near = (F.col("part") + 1) * turns_per_example - F.col("message.turn") <= min(CONTEXT_TURNS, turns_per_example)
-    before = known.filter(~system & near).select("conv_id", (F.col("part") + 1).alias("part"), again)
-    parts = known.union(opening).union(before).groupBy("conv_id", "part").agg(
+    if turns_per_example:
+        stretches = known.select("conv_id", "part").distinct()
+        first = stretches.groupBy("conv_id").agg(F.min("part").alias("first"))
+        later = stretches.join(first, "conv_id").filter(F.col("part") > F.col("first"))
+        opening = known.filter(system).withColumnRenamed("part", "first").join(
+            later, ["conv_id", "first"]).select("conv_id", "part", again)
+        near = (F.col("part") + 1) * turns_per_example - F.col("message.turn") <= min(CONTEXT_TURNS, turns_per_example)
+        before = known.filter(near).select("conv_id", (F.col("part") + 1).alias("part"), again)
+        known = known.union(opening.union(before).distinct())
+    parts = known.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list("message")).alias("messages"))
     speakers = F.array_distinct(F.transform(
         F.filter("messages", lambda m: (m["speaker"] != "system") & ~m["repeated"]), lambda m: m["speaker"]))
