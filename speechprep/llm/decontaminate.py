@@ -4,7 +4,8 @@ Items are partitioned by size, and each partition has as many hash functions as
 items need. For every function an item keeps the shingle with the smallest hash. The
 share of these shingles that a document holds, however long it is, estimates which
 share of the item it contains. Pairs above a low mark are then verified: all shingles
-of the item are counted in the document.
+of the item are counted in the document. The mark is so low that a leak falls below it
+with a chance of about one in four million.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from speechprep.llm.bloom import bloom_test
 from speechprep.llm.shingles import read_table, shingle_hashes
 
 CONTAINED = 0.8                  # share of an item's shingles that makes a leak
-SEARCHED = 0.5                   # estimated share from which a pair is verified
+SEARCHED = 0.25                  # estimated share from which a pair is verified
 MIN_FUNCTIONS, MAX_FUNCTIONS = 16, 64
 
 
