@@ -190,9 +190,20 @@ def similar_documents(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with the smallest doc_id of each class; rows without doc_id stay."""
+    """One row of ``docs`` for each class, that with the smallest doc_id.
+
+    Where several rows have this doc_id, the one with the smallest text stays. Rows
+    without doc_id belong to no class and stay.
+    """
+    names = [f"`{c}`" for c in docs.columns]
     dropped = materialize(similar_documents(docs).filter("doc_id <> class_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*names)
+    repeated = materialize(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    one = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min_by(F.struct(*names), F.coalesce("text", F.lit(""))).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*names).union(one.select("row.*"))
 
 
 def similar_corpus_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

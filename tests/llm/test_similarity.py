@@ -57,6 +57,13 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch, block):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(first)) and kept.columns == docs.columns
 
 
+def test_one_row_of_repeated_documents_stays(spark):
+    texts = [prose(1), prose(1), prose(2), prose(3), prose(3), None, None]
+    kept = jaccard_forest.drop_similar(documents(spark, texts, [1, 1, 2, 3, 4, None, None]))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, ""), (0, ""), (1, prose(1)), (2, prose(2)), (3, prose(3))]
+
+
 def test_prefix_is_shortened_until_the_recall_is_met():
     lengths = [jaccard_forest.prefix_length(0.8, r) for r in (0.9, 0.99, 0.999)]
     assert lengths == sorted(lengths, reverse=True)
@@ -107,6 +114,23 @@ def test_benchmark_items_inside_long_documents(spark):
     assert decontaminate.drop_leaks(docs, benchmark).count() == len(texts) - 11
 
 
+def test_worn_benchmark_items_equal_brute_force(spark):
+    rng, texts = random.Random(6), []
+    items = [prose(200 + i, rng.randint(5, 200)) for i in range(60)]
+    for item in items:
+        for changes in range(5):
+            worn = item.split()
+            for at in rng.sample(range(len(worn)), min(changes, len(worn))):
+                worn[at] = "changed"
+            texts.append(f"{prose(len(texts) + 900, 300)} {' '.join(worn)} {prose(len(texts) + 5000, 100)}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    parts, wholes = [shingles(t) for t in items], [shingles(t) for t in texts]
+    want = {(d + 1, i) for d, whole in enumerate(wholes) for i, part in enumerate(parts)
+            if len(whole & part) >= 0.8 * len(part)}
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == want and len(want) > 100
+
+
 @pytest.mark.parametrize("operator", [jaccard_forest.similar_documents, fingerprints.fingerprint_edits])
 def test_empty_tables(spark, operator):
     assert operator(documents(spark, ["x"]).filter("false")).count() == 0

@@ -76,7 +76,8 @@ def test_held_out_toxicity(spark, sf001):
 def test_disguised_words_and_exceptions():
     # Invented words stand for insults.
     lexicon = toxicity.Lexicon({"snark": 4.0, "grumb": 4.0}, frozenset({"snarkhill", "grumb pie"}), (-3.0, 3.0, 0.1))
-    for text in ("you snark", "you 5n4rk!", "you snаrks", "GRUMB, you"):
+    for text in ("you snark", "you 5n4rk!", "you snаrks", "GRUMB, you", "you \uff33\uff4e\uff41\uff52\uff4b",
+                 "you sn\u200bark", "you sna\u0301rk", "you sn\u00e4rk"):
         assert lexicon.score(text) > 0.5
     for text in (None, "", "a day in Snarkhill", "grumb pie", "asnark"):
         assert lexicon.score(text) < 0.1
@@ -181,7 +182,8 @@ def test_views_of_a_dialogue(spark):
     # An invented dialogue of three speakers, with a repeated row.
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yes?"), (1, 2, "bob", "Yes?"),
              (1, 3, "cid", None), (1, 70, "ann", "Bye"), (2, None, None, "lost")]
-    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
+    rows = chat.rotate_perspectives(
+        spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"), 64)
     views = {(r.conv_id, r.part, r.speaker): r for r in rows.collect()}
     assert set(views) == {(1, 0, "ann"), (1, 0, "bob"), (1, 0, "cid"), (1, 1, "ann"), (2, None, "unknown")}
     bob = views[1, 0, "bob"]
@@ -193,7 +195,8 @@ def test_views_of_a_dialogue(spark):
 def test_later_stretches_repeat_their_context(spark):
     # An invented dialogue of 150 numbered turns.
     turns = [(1, 0, "system", "Be brief."), *[(1, i, ("ann", "bob")[i % 2], f"t{i}") for i in range(1, 150)]]
-    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
+    turns = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    rows = chat.rotate_perspectives(turns, 64)
     views = {(r.part, r.speaker): r for r in rows.collect()}
     assert len(views) == 6
     for (part, speaker), r in views.items():
@@ -203,6 +206,18 @@ def test_later_stretches_repeat_their_context(spark):
         assert [m.split("\n")[1] for m in r.text.split("<|end|>\n")[1:-1]] == [f"t{i}" for i in seen]
         assert [r.text[a:b] for a, b in r["mask"]] == [
             f"t{i}<|end|>\n" for i in own if ("ann", "bob")[i % 2] == speaker]
+    whole = chat.rotate_perspectives(turns, None).collect()
+    assert len(whole) == 2 and {r.text.count("<|end|>") for r in whole} == {150}
+
+
+def test_repeated_system_turns_stay_bounded(spark):
+    # An invented dialogue in which every second turn is a system turn.
+    turns = [(1, i, ("system", "ann")[i % 2], f"t{i}") for i in range(400)]
+    rows = chat.rotate_perspectives(
+        spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"), 20).collect()
+    assert len(rows) == 20 and max(r.text.count("<|end|>") for r in rows) <= 20 + 10 + chat.CONTEXT_TURNS
+    assert chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+                                    .filter("false")).count() == 0
 
 
 def test_url_rules_and_list(spark):
@@ -237,6 +252,25 @@ def test_secrets_by_their_surroundings(spark):
     assert np.mean([truth[r.doc_id, r.value] == r.is_secret for r in rows if r.doc_id > 80]) > 0.95
 
 
+def test_short_and_digit_free_secrets_are_candidates(spark):
+    # Invented passwords and keys.
+    docs = documents(spark, ["the hunter said password: 'hunter' twice", "Token=abcDEFghiJKLmnoPQRst", "no secrets here",
+                             "key = \"k9-1\"; key = \"k9-1\"", None])
+    found = {(r.doc_id, r.value): (r.start, r.occurrences) for r in secret_findings.find_candidates(docs).collect()}
+    assert found == {(1, "hunter"): (27, 1), (2, "abcDEFghiJKLmnoPQRst"): (6, 1), (4, "k9-1"): (7, 2)}
+
+
+def test_secrets_with_one_kind_of_label_or_none(spark):
+    # An invented password, with labels that contradict each other.
+    docs = documents(spark, ["password = 'hunter2'"])
+    labels = spark.createDataFrame([(1, "hunter2", 0), (1, "hunter2", 1)], "doc_id bigint, value string, label int")
+    for known, want in ((labels, (1.0, True)), (labels.filter("label = 0"), (0.0, False)),
+                        (labels.filter("false"), (None, True))):
+        r, = secret_findings.scan_secrets(docs, known).collect()
+        assert (r.probability, r.is_secret) == want
+    assert secret_findings.scan_secrets(docs.filter("false"), labels).count() == 0
+
+
 def test_pipeline_keeps_document_columns(spark, sf0001):
     import corpus_pipeline
     docs = read_table(spark, sf0001, "documents")
