@@ -1,9 +1,11 @@
 """Streaming ingestion: keep a repaired utterance table and log issue counts current.
 
-Both jobs read their table as a stream of files, keep progress in a
-checkpoint folder (so a restart neither loses nor repeats rows) and write
-each micro-batch's result as a new version of a stored table. A version is
-named by its batch id, so a replayed batch adds an equal copy to its own version.
+Both jobs read their table as a stream of files and keep progress in a
+checkpoint folder, so a restart neither loses nor repeats rows. Every
+micro-batch writes a version of its own, named by its batch id; a replayed batch
+adds an equal copy to it. A version of the utterance table holds only the rows
+that changed, and readers take the smallest row per key; one of the issue counts
+holds all counts.
 """
 
 from __future__ import annotations
@@ -31,12 +33,12 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
 
 
-def _latest(spark: SparkSession, path: str, before: int | None = None) -> str | None:
-    """The newest committed version folder under ``path``, of those older than ``before``."""
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The committed version folders under ``path``, newest first."""
     versions = sorted((int(d[1:]) for d in storage.list_dirs(spark, path) if d.startswith("v") and d[1:].isdigit()),
                       reverse=True)
-    found = (storage.finished(spark, os.path.join(path, f"v{v}")) for v in versions if before is None or v < before)
-    return next((path for path in found if path), None)
+    found = (storage.finished(spark, os.path.join(path, f"v{v}")) for v in versions)
+    return [path for path in found if path]
 
 
 def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
@@ -44,32 +46,40 @@ def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.parquet(storage.attempt(os.path.join(path, f"v{batch_id}")))
 
 
+def _smallest_rows(utterances: DataFrame) -> DataFrame:
+    packed = F.struct(*[F.col(c) for c in UTT_COLUMNS])
+    return (utterances.groupBy("utt_id").agg(F.min(packed).alias("_row"))
+            .select(*[F.col("_row")[c].alias(c) for c in UTT_COLUMNS]))
+
+
+def _recording_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["recordings"]).parquet(table_path(tables_dir, "recordings")).select(
+        "reco_id").distinct()
+
+
+def stored_utterances(spark: SparkSession, store: str) -> DataFrame:
+    """The current row of every utterance key that has been streamed."""
+    versions = _versions(spark, store)
+    if not versions:
+        raise RuntimeError("no utterance rows were streamed")
+    return _smallest_rows(spark.read.schema(SCHEMAS["utterances"]).parquet(*versions))
+
+
+def quarantined_utterances(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
+    """Stored utterances whose recording is unknown; they leave this list once it is known."""
+    return stored_utterances(spark, store).join(_recording_keys(spark, tables_dir), "reco_id", "left_anti")
+
+
 def run_corpus_ingest(spark: SparkSession, tables_dir: str, state_dir: str) -> str:
     """Stream utterances into a stored table of the smallest row per key.
 
-    Each batch's changed keys replace their stored rows (an upsert by key);
-    rows whose recording is unknown are also written to a quarantine version.
-    Returns the folder of the stored table.
+    A batch adds only the rows it changed, so its cost does not grow with the stored
+    table. Returns the folder of that table, for ``stored_utterances``.
     """
     store = os.path.join(state_dir, "utterances")
-    quarantine = os.path.join(state_dir, "quarantine")
-    reco_keys = spark.read.schema(SCHEMAS["recordings"]).parquet(
-        os.path.join(tables_dir, "recordings.parquet")).select("reco_id").distinct()
-    packed = F.struct(*[F.col(c) for c in UTT_COLUMNS])
-    smallest = (_stream(spark, tables_dir, "utterances").groupBy("utt_id")
-                .agg(F.min(packed).alias("_row")).select(*[F.col("_row")[c].alias(c) for c in UTT_COLUMNS]))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch builds on the same version as before.
-        prev = _latest(spark, store, before=batch_id)
-        current = batch
-        if prev is not None:
-            stored = spark.read.parquet(prev)
-            current = stored.join(batch.select("utt_id"), "utt_id", "left_anti").unionByName(batch)
-        _write_version(current, store, batch_id)
-        _write_version(current.join(reco_keys, "reco_id", "left_anti"), quarantine, batch_id)
-
-    q = (smallest.writeStream.outputMode("update").foreachBatch(upsert)
+    smallest = _smallest_rows(_stream(spark, tables_dir, "utterances"))
+    q = (smallest.writeStream.outputMode("update")
+         .foreachBatch(lambda batch, batch_id: _write_version(batch, store, batch_id))
          .option("checkpointLocation", os.path.join(state_dir, "progress"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -80,13 +90,9 @@ def corpus_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str |
     """The stored corpus after the whole utterance table has streamed: kept
     utterances (text present, recording known), end -1 as null."""
     state = state_dir or scratch_path(spark, "corpus-stream")
-    latest = _latest(spark, run_corpus_ingest(spark, tables_dir, state))
-    if latest is None:
-        raise RuntimeError("no utterance rows were streamed")
-    reco_keys = spark.read.schema(SCHEMAS["recordings"]).parquet(
-        os.path.join(tables_dir, "recordings.parquet")).select("reco_id").distinct()
-    stored = spark.read.parquet(latest)
-    kept = end_as_null(stored).filter(F.col("text").isNotNull()).join(reco_keys, "reco_id", "left_semi")
+    stored = stored_utterances(spark, run_corpus_ingest(spark, tables_dir, state))
+    kept = end_as_null(stored).filter(F.col("text").isNotNull()).join(
+        _recording_keys(spark, tables_dir), "reco_id", "left_semi")
     return kept.select("utt_id", "spk_id", "reco_id", "start", "end", "text")
 
 
@@ -118,8 +124,8 @@ def run_log_issues(spark: SparkSession, tables_dir: str, state_dir: str) -> str:
 def log_issues_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Warning and error counts per log family and hour after the whole log has streamed."""
     state = state_dir or scratch_path(spark, "log-stream")
-    latest = _latest(spark, run_log_issues(spark, tables_dir, state))
-    if latest is None:
+    versions = _versions(spark, run_log_issues(spark, tables_dir, state))
+    if not versions:
         schema = "family string, hour timestamp, warnings long, errors long"
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(latest)
+    return spark.read.parquet(versions[0])

@@ -23,6 +23,24 @@ def test_corpus_stream_equals_repair(spark, odd):
     assert _rows(again, cols) == _rows(want, cols)
 
 
+def test_batches_store_only_changed_rows(spark, tmp_path):
+    # An invented corpus that arrives in two files; the second corrects one utterance.
+    columns = "utt_id string, spk_id string, reco_id string, start double, end double, text string, lang string, " \
+              "duration double"
+    first = [(f"u{i}", "s", "r1" if i else "r2", 0.0, 1.0, "b", "en", 1.0) for i in range(5)]
+    spark.createDataFrame([("r1",)], "reco_id string").write.parquet(str(tmp_path / "recordings.parquet"))
+    table, state = str(tmp_path / "utterances.parquet"), str(tmp_path / "state")
+    for rows in (first, [("u3", "s", "r1", 0.0, 1.0, "a", "en", 1.0), first[4]]):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(table)
+        store = ingest.run_corpus_ingest(spark, str(tmp_path), state)
+    assert spark.read.parquet(f"{store}/v1/*").count() <= 2
+    assert {r.utt_id: r.text for r in ingest.stored_utterances(spark, store).collect()} == {
+        "u0": "b", "u1": "b", "u2": "b", "u3": "a", "u4": "b"}
+    assert [r.utt_id for r in ingest.quarantined_utterances(spark, str(tmp_path), store).collect()] == ["u0"]
+    spark.createDataFrame([("r2",)], "reco_id string").write.mode("append").parquet(str(tmp_path / "recordings.parquet"))
+    assert ingest.quarantined_utterances(spark, str(tmp_path), store).isEmpty()
+
+
 def test_log_stream_equals_batch_after_restart(spark, odd):
     from pyspark.sql import functions as F
     from speechprep.operators import logs
