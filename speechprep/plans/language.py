@@ -262,7 +262,7 @@ def validate_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     for f, df in [(rs.SILENCE_PHONES, sil), (rs.NONSILENCE_PHONES, non)]:
         res = df.filter(F.col("phone").rlike(RESERVED_PHONE)).groupBy("line_no").agg(F.min("phone").alias("phone"))
         out.append(_rule_rows(res, "reserved_phone", f, "phone"))
-    order = Window.partitionBy("phone").orderBy("_f", "line_no", "pos")
+    order = Window.partitionBy("_f", "phone").orderBy("line_no", "pos")
     rep = declared.withColumn("_k", F.row_number().over(order)).filter("_k > 1")
     for f in (rs.SILENCE_PHONES, rs.NONSILENCE_PHONES):
         out.append(_rule_rows(rep.filter(F.col("_f") == f).groupBy("line_no").agg(F.min("phone").alias("phone")),

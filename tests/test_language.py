@@ -116,6 +116,55 @@ def test_lexicon_tables(spark, sf001):
     lang.validate_phone_sets(spark, sf001).collect()
 
 
+def _dictionary(spark, folder, **changed):
+    """A small invented dictionary without faults, but for the files in ``changed``."""
+    files = {"lexicon": ["hi h e", "low e"], "lexiconp": ["hi 1.0 h e", "low 0.5 e"], "silence_phones": ["sil"],
+             "nonsilence_phones": ["h e"], "optional_silence": ["sil"], "extra_questions": ["sil", "h e"]} | changed
+    rows = [(f"dict/{name}.txt", i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file string, line_no int, line string").write.parquet(
+        str(folder / "resource_lines.parquet"))
+    return str(folder)
+
+
+def _added(lines_p, lines=()):
+    """Both versions of the dictionary with more lines."""
+    return {"lexiconp": ["hi 1.0 h e", "low 0.5 e", *lines_p], "lexicon": ["hi h e", "low e", *lines]}
+
+
+@pytest.mark.parametrize("changed, want", [
+    ({}, set()),
+    (_added(["hi 0.2 h e"]), {("repeated_entry", "lexiconp", 3, "hi")}),
+    (_added(["<s> 1.0 h"], ["<s> h"]), {("sentence_marker", "lexiconp", 3, "<s>")}),
+    (_added(["a 0 h", "b 1.5 h", "c x h", "d 1 h"], ["a h", "b h", "c h", "d h"]),
+     {("bad_prob", "lexiconp", 3, "a"), ("bad_prob", "lexiconp", 4, "b"), ("bad_prob", "lexiconp", 5, "c")}),
+    (_added(["mute 1.0"], ["mute"]), {("empty_pron", "lexiconp", 3, "mute")}),
+    (_added(["odd 1.0 h zz"], ["odd h zz"]), {("undeclared_phone", "lexiconp", 3, "zz")}),
+    ({"silence_phones": ["sil", "#1"], "nonsilence_phones": ["h e", "x_B"]},
+     {("reserved_phone", "silence_phones", 2, "#1"), ("reserved_phone", "nonsilence_phones", 2, "x_B")}),
+    ({"silence_phones": ["sil", "sil"], "nonsilence_phones": ["h e", "o", "h"]},
+     {("repeated_phone", "silence_phones", 2, "sil"), ("repeated_phone", "nonsilence_phones", 3, "h")}),
+    ({"silence_phones": ["sil", "spn"], "nonsilence_phones": ["h e", "spn"]}, {("overlap", "nonsilence_phones", 2, "spn")}),
+    ({"optional_silence": ["h"]}, {("optional_not_silence", "optional_silence", 1, "h")}),
+    (_added(["new 1.0 h"], ["old e", "low h"]), {("version_mismatch", "lexiconp", 3, "new"),
+     ("version_mismatch", "lexicon", 3, "old"), ("version_mismatch", "lexicon", 4, "low")}),
+])
+def test_every_dictionary_rule(spark, tmp_path, changed, want):
+    rows = lang.validate_lexicon(spark, _dictionary(spark, tmp_path, **changed)).collect()
+    assert {(r.rule, r.file.removeprefix("dict/").removesuffix(".txt"), r.line_no, r.item) for r in rows} == want
+
+
+def test_phone_set_rules(spark, tmp_path):
+    for name in ("right", "wrong"):
+        (tmp_path / name).mkdir()
+    assert lang.validate_phone_sets(spark, _dictionary(spark, tmp_path / "right")).count() == 0
+    wrong = _dictionary(spark, tmp_path / "wrong", silence_phones=["sil", "spn"], nonsilence_phones=["h e", "spn"],
+                        extra_questions=["sil qq"], **_added(["odd 1.0 zz"]))
+    found = {(r.rule, r.item) for r in lang.validate_phone_sets(spark, wrong).collect()}
+    forms = [f"spn_{f}" for f in "BEIS"]
+    assert found == {("extra_question_phone", "qq"), ("lexicon_phone", "zz_S"),
+                     *[(rule, f) for rule in ("class_overlap", "duplicate_symbol") for f in forms]}
+
+
 def test_pronunciation_probs(spark, sf001):
     rows = lang.pronunciation_probs(spark, sf001, max_normalize=False).collect()
     per = {}
