@@ -3,7 +3,9 @@
 Documents with equal shingle sets are copies; one of each is joined. A signature is cut
 into trees, each a prefix trie over a few minima. Starting from whole signatures, the
 matched prefix is shortened until pairs at the similarity bound are found with the target
-recall. Documents that meet in a trie node at that depth are candidates. They form
+recall. That length is the same for all documents: to stop earlier for those that already
+have candidates would lose links. Documents that meet in a trie node at that depth are
+candidates. They form
 groups, in which all pairs are verified exactly, block by block; only sums and links to
 a smallest member leave a block, never its pairs.
 """
