@@ -20,9 +20,9 @@ from speechprep.llm.shingles import words
 
 #: A run of 16 or more key characters with a letter or digit among them.
 LONG_RUN = r"(?<![A-Za-z0-9+/_\-])(?=[+/_\-]*[A-Za-z0-9])[A-Za-z0-9+/_\-]{16,}"
-#: A telling name, a colon or equals sign, and the value (the group).
-ASSIGNED = (r"(?i)(?:password|passwd|passphrase|pwd|secret|token|key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
-            r"([^\s\"',;]{4,})")
+#: A telling name with a colon or equals sign, and the value behind it.
+NAMED = r"(?i)(?:password|passwd|passphrase|pwd|secret|token|key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+ASSIGNED = NAMED + r"[^\s\"',;]{4,}"
 KIND_CHANGES = r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"
 NEAR_CHARS = 40                  # text on either side that neighbouring words come from
 DICTIONARY_WORDS = 1_000         # most frequent words of four letters or more
@@ -39,9 +39,10 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """
     found = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("path"), "text",
                         F.regexp_extract_all("text", F.lit(LONG_RUN), F.lit(0)).alias("runs"),
-                        F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(0)).alias("assignments"),
-                        F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1)).alias("assigned")
-                        ).filter((F.size("runs") > 0) | (F.size("assigned") > 0))
+                        F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(0)).alias("assignments")
+                        ).filter((F.size("runs") > 0) | (F.size("assignments") > 0))
+    found = found.withColumn("assigned", F.transform(
+        "assignments", lambda whole: F.regexp_replace(whole, "^" + NAMED, "")))
     each = found.select("*", F.explode(F.array_union("runs", "assigned")).alias("value"))
     is_run = F.array_contains("runs", F.col("value"))
     whole = F.when(is_run, F.col("value")).otherwise(
