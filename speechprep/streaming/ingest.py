@@ -5,7 +5,8 @@ checkpoint folder, so a restart neither loses nor repeats rows. Every
 micro-batch writes a version of its own, named by its batch id; a replayed batch
 adds an equal copy to it. A version of the utterance table holds only the rows
 that changed, and readers take the smallest row per key; one of the issue counts
-holds all counts.
+holds all counts. A batch takes as many waiting files as fit ``BATCH_BYTES``, since
+each batch has a fixed cost that many small files would multiply.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from speechprep.sources import storage
 from speechprep.sources.tables import SCHEMAS, table_path
 
 UTT_COLUMNS = ["utt_id", "spk_id", "reco_id", "start", "end", "text", "lang", "duration"]
+BATCH_BYTES = 1 << 30
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The files of a table as they arrive, whether it is one file or a folder of part files."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     path = table_path(tables_dir, name)
     if storage.is_folder(spark, path):
         return reader.parquet(path)
@@ -100,21 +102,19 @@ def run_log_issues(spark: SparkSession, tables_dir: str, state_dir: str) -> str:
     """Stream job logs into per (family, hour) warning and error counts.
 
     Identical lines are dropped once seen; counts are a streaming aggregation
-    in complete mode, so a late line updates the count of its own hour.
+    in complete mode, so a late line updates the count of its own hour. Only lines
+    with a warning or an error are remembered.
     """
     out = os.path.join(state_dir, "counts")
-    lines = _stream(spark, tables_dir, "job_logs").dropDuplicates(["file", "line", "logged_at"])
-    flagged = lines.select(logs.issue_family().alias("family"),
-                           F.date_trunc("hour", "logged_at").alias("hour"),
-                           logs.has_word(F.col("line"), "WARNING").alias("w"),
-                           logs.has_word(F.col("line"), "ERROR").alias("e"))
+    warning, error = (logs.has_word(F.col("line"), word) for word in ("WARNING", "ERROR"))
+    lines = _stream(spark, tables_dir, "job_logs").filter(warning | error).dropDuplicates(["file", "line", "logged_at"])
+    flagged = lines.select(logs.issue_family().alias("family"), F.date_trunc("hour", "logged_at").alias("hour"),
+                           warning.alias("w"), error.alias("e"))
     counts = flagged.groupBy("family", "hour").agg(F.count_if("w").cast("long").alias("warnings"),
                                                    F.count_if("e").cast("long").alias("errors"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_version(batch.filter((F.col("warnings") > 0) | (F.col("errors") > 0)), out, batch_id)
-
-    q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    q = (counts.writeStream.outputMode("complete")
+         .foreachBatch(lambda batch, batch_id: _write_version(batch, out, batch_id))
          .option("checkpointLocation", os.path.join(state_dir, "progress"))
          .trigger(availableNow=True).start())
     q.awaitTermination()

@@ -69,3 +69,11 @@ def test_tables_stored_as_folders(spark, odd, tmp_path):
     counts = ["family", "hour", "warnings", "errors"]
     assert _rows(ingest.log_issues_stream(spark, str(tmp_path), tempfile.mkdtemp(prefix="log-state-")), counts) == _rows(
         ingest.log_issues_stream(spark, odd, tempfile.mkdtemp(prefix="log-state-")), counts)
+
+
+def test_many_small_files_arrive_in_one_batch(spark, odd, tmp_path):
+    for name in ("utterances", "job_logs"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(6).write.parquet(str(tmp_path / f"{name}.parquet"))
+    store = ingest.run_corpus_ingest(spark, str(tmp_path), str(tmp_path / "ingest-state"))
+    counts = ingest.run_log_issues(spark, str(tmp_path), str(tmp_path / "log-state"))
+    assert os.listdir(store) == os.listdir(counts) == ["v0"]
