@@ -3,8 +3,8 @@
 Both jobs read their table as a stream of files and keep progress in a
 checkpoint folder, so a restart neither loses nor repeats rows. Every
 micro-batch writes a version of its own, named by its batch id; a replayed batch
-adds an equal copy to it. A version of the utterance table holds only the rows
-that changed, and readers take the smallest row per key; one of the issue counts
+adds an equal copy to it. A version of the utterance table holds only the rows of
+its batch, and readers take the smallest row per key; one of the issue counts
 holds all counts. A batch takes as many waiting files as fit ``BATCH_BYTES``, since
 each batch has a fixed cost that many small files would multiply.
 """
@@ -75,13 +75,13 @@ def quarantined_utterances(spark: SparkSession, tables_dir: str, store: str) ->
 def run_corpus_ingest(spark: SparkSession, tables_dir: str, state_dir: str) -> str:
     """Stream utterances into a stored table of the smallest row per key.
 
-    A batch adds only the rows it changed, so its cost does not grow with the stored
-    table. Returns the folder of that table, for ``stored_utterances``.
+    A batch adds only its own smallest rows and the stream keeps no rows in memory, so
+    the cost of a batch does not grow with the stored table. Returns the folder of that
+    table, for ``stored_utterances``.
     """
     store = os.path.join(state_dir, "utterances")
-    smallest = _smallest_rows(_stream(spark, tables_dir, "utterances"))
-    q = (smallest.writeStream.outputMode("update")
-         .foreachBatch(lambda batch, batch_id: _write_version(batch, store, batch_id))
+    q = (_stream(spark, tables_dir, "utterances").writeStream
+         .foreachBatch(lambda batch, batch_id: _write_version(_smallest_rows(batch), store, batch_id))
          .option("checkpointLocation", os.path.join(state_dir, "progress"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
