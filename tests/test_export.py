@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,3 +194,10 @@ def test_matrices_without_frames_in_speaker_jobs(spark, tmp_path):
     assert {(r.spk_key, r.n, r["sum"]) for r in stats} == {("origin_s1", 2, 2.0)} and len(stats) == 40
     rows = {r.utt_id: r.feats for r in corpus.append_vector(spark, str(tmp_path)).collect()}
     assert [len(rows[k]) for k, *_ in feats] == [2, 0, 0] and len(rows[feats[0][0]][0]) == 80
+
+
+def test_matrices_are_worked_on_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"i": range(1000)})
+    parts = list(feat_ops.parts_of(iter([batch, batch.slice(0, 0)])))
+    assert max(p.num_rows for p in parts) <= feat_ops.MATRICES_AT_ONCE
+    assert [i for p in parts for i in p.column("i").to_pylist()] == list(range(1000))
