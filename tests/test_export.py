@@ -201,3 +201,9 @@ def test_matrices_are_worked_on_in_small_parts():
     parts = list(feat_ops.parts_of(iter([batch, batch.slice(0, 0)])))
     assert max(p.num_rows for p in parts) <= feat_ops.MATRICES_AT_ONCE
     assert [i for p in parts for i in p.column("i").to_pylist()] == list(range(1000))
+
+
+def test_long_matrices_are_worked_on_one_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"payload": [bytes(3 << 20)] * 8})
+    parts = list(feat_ops.parts_of(iter([batch])))
+    assert [p.num_rows for p in parts] == [1] * 8
